@@ -17,7 +17,10 @@ BOM = "\ufeff"
 WORD_SEPARATORS = " \t\n\r\f"
 _TOKEN_PATTERN = "[^ \\t\\n\\r\\f]+"
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    # Built on demand: a Column needs a live session, which import time on an executor lacks.
+    return F.array().cast("array<string>")
 
 
 def _col(c) -> Column:
@@ -45,7 +48,7 @@ def java_split(c, sep: str) -> Column:
     c = _col(c)
     quoted = "\\Q" + sep + "\\E"
     stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
-    return F.when((F.length(c) > 0) & (stripped == ""), _EMPTY).otherwise(
+    return F.when((F.length(c) > 0) & (stripped == ""), _empty()).otherwise(
         F.split(stripped, quoted, -1))
 
 
@@ -62,7 +65,7 @@ def lines_of(c) -> Column:
     c = _col(c)
     t = F.regexp_replace(c, "\r\n", "\n")
     t = F.when(t.endswith("\n"), F.left(t, F.length(t) - 1)).otherwise(t)
-    return F.when(c == "", _EMPTY).otherwise(F.split(t, "\n", -1))
+    return F.when(c == "", _empty()).otherwise(F.split(t, "\n", -1))
 
 
 def space_words(c) -> Column:

@@ -160,6 +160,17 @@ def phone_traffic_job(lines: DataFrame, output: str, quarantine: str) -> DataFra
           for i, name in ((1, "up"), (2, "down"), (3, "total"))])
 
 
+def totals_text_job(lines: DataFrame, output: str) -> DataFrame:
+    """Write per-phone totals as ``phone<TAB>up<TAB>down<TAB>total`` text into a new folder.
+
+    Part files hold non-overlapping phone ranges, each sorted by phone as bytes; the write fails
+    when ``output`` exists. Returns the written lines read back as ``line``.
+    """
+    totals = traffic_totals(traffic_records(lines))
+    write_key_values(totals, output, "phone", ["up", "down", "total"])
+    return lines.sparkSession.read.text(output).select(F.col("value").alias("line"))
+
+
 # --- the same jobs over a folder of tables --------------------------------------------------
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
