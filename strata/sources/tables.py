@@ -38,6 +38,7 @@ def create_external(spark: SparkSession, name: str, schema, path: str, sep: str
     spark.sql(
         f"CREATE TABLE {name} ({_columns(schema, column_comments)}) USING csv "
         f"OPTIONS (sep {_quote(sep)}, quote '', header 'false', encoding {_quote(encoding)}, "
+        f"recursiveFileLookup 'true', "
         f"mode 'PERMISSIVE') LOCATION {_quote(path)}{table_comment}")
 
 
