@@ -449,3 +449,156 @@ def run_approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01
     ratings = read_table(spark, root, "ratings")
     return ratings.groupBy("movieid").agg(
         F.approx_count_distinct("userid", rsd).cast("bigint").alias("est_raters"))
+
+
+# --- the same answers in plain SQL ---------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names. They state each
+# answer declaratively and independently of the plans above; the tests compare the two.
+
+_MOST_RATED_ID = "(SELECT movieid FROM ratings GROUP BY movieid ORDER BY count(*) DESC, movieid LIMIT 1)"
+_MOST_ACTIVE_WOMAN = """(SELECT v.userid FROM (SELECT DISTINCT userid FROM viewers WHERE sex = 'F') v
+  LEFT JOIN ratings r ON r.userid = v.userid
+  GROUP BY v.userid ORDER BY count(r.userid) DESC, v.userid LIMIT 1)"""
+
+
+def _as_number(c: str) -> str:
+    return f"TRY_CAST(trim({c}) AS DOUBLE)"
+
+
+MEAN_RATING_BY_AGE_SQL = f"""
+SELECT v.age, avg(r.rate) AS avgrate
+FROM ratings r JOIN (SELECT DISTINCT userid, age FROM viewers) v ON r.userid = v.userid
+WHERE {_as_number('r.movieid')} = (SELECT {_as_number('movieid')} FROM {_MOST_RATED_ID})
+GROUP BY v.age"""
+
+_TOP_RATED = """
+WITH s AS (SELECT movieid, avg(rate) AS avgrate, count(*) AS total FROM ratings {where}
+           GROUP BY movieid HAVING count(*) > 50)
+SELECT s.movieid, substr(m.moviename, 1, 32) AS moviename, s.avgrate, s.total
+FROM s LEFT JOIN movies m ON m.movieid = s.movieid
+ORDER BY s.avgrate DESC NULLS LAST, s.movieid LIMIT 10"""
+TOP_RATED_BY_MEN_SQL = _TOP_RATED.format(
+    where="WHERE userid IN (SELECT userid FROM viewers WHERE sex = 'M')")
+TOP_RATED_OVERALL_SQL = _TOP_RATED.format(where="")
+
+MOST_ACTIVE_WOMAN_SQL = """
+SELECT v.userid, count(r.userid) AS totalrate
+FROM (SELECT DISTINCT userid FROM viewers WHERE sex = 'F') v LEFT JOIN ratings r ON r.userid = v.userid
+GROUP BY v.userid ORDER BY totalrate DESC, v.userid LIMIT 1"""
+
+USER_TOP_RATINGS_SQL = f"""
+SELECT r.movieid, substr(m.moviename, 1, 32) AS moviename, r.rate
+FROM ratings r JOIN movies m ON m.movieid = r.movieid
+WHERE {_as_number('r.userid')} = (SELECT {_as_number('userid')} FROM {_MOST_ACTIVE_WOMAN})
+ORDER BY r.rate DESC NULLS LAST, r.movieid, r.times LIMIT 20"""
+
+_MEAN_OF_TITLES = """
+WITH picks AS ({picks}),
+chosen AS (SELECT movieid, substr(moviename, 1, 32) AS moviename FROM movies
+           WHERE movieid IN (SELECT movieid FROM picks))
+SELECT c.moviename, avg(r.rate) AS avgrate
+FROM chosen c LEFT JOIN ratings r ON r.movieid = c.movieid
+GROUP BY c.moviename ORDER BY avgrate DESC"""
+USER_FAVOURITES_MEAN_SQL = _MEAN_OF_TITLES.format(picks=f"""
+  SELECT movieid FROM ratings
+  WHERE {_as_number('userid')} = (SELECT {_as_number('userid')} FROM {_MOST_ACTIVE_WOMAN})
+  ORDER BY rate DESC NULLS LAST, movieid LIMIT 10""")
+WOMEN_FAVOURITES_MEAN_SQL = _MEAN_OF_TITLES.format(picks="""
+  SELECT movieid FROM ratings
+  WHERE rate = 5 AND userid IN (SELECT userid FROM viewers WHERE sex = 'F')
+  GROUP BY movieid ORDER BY count(*) DESC, movieid LIMIT 10""")
+
+RATINGS_WITH_VIEWERS_SQL = """
+SELECT r.userid, r.movieid, r.rate, r.times, v.sex, v.age, v.occupation
+FROM ratings r JOIN (SELECT DISTINCT userid, sex, age, occupation FROM viewers) v ON r.userid = v.userid"""
+
+RATINGS_OF_MEN_IN_ON_SQL = """
+SELECT r.userid, r.movieid, r.rate, r.times, v.sex
+FROM ratings r JOIN (SELECT DISTINCT userid, sex FROM viewers) v ON r.userid = v.userid AND v.sex = 'M'"""
+
+VIEWERS_WITH_RATINGS_SQL = """
+SELECT v.userid, v.sex, r.movieid, r.rate, r.times
+FROM (SELECT DISTINCT userid, sex FROM viewers) v LEFT JOIN ratings r ON r.userid = v.userid"""
+
+RATINGS_LEFT_ON_MEN_SQL = """
+SELECT r.userid, r.movieid, r.rate, r.times, v.sex, v.age
+FROM ratings r LEFT JOIN (SELECT DISTINCT userid, sex, age FROM viewers) v
+  ON r.userid = v.userid AND v.sex = 'M'"""
+
+RATINGS_LEFT_WHERE_MEN_SQL = """
+SELECT r.userid, r.movieid, r.rate, r.times, v.sex
+FROM ratings r LEFT JOIN (SELECT DISTINCT userid, sex FROM viewers) v ON r.userid = v.userid
+WHERE v.sex = 'M'"""
+
+STAR_JOIN_SQL = """
+SELECT r.userid, r.movieid, r.rate, v.sex, v.age, m.moviename, m.movietype
+FROM ratings r JOIN (SELECT DISTINCT userid, sex, age FROM viewers) v ON r.userid = v.userid
+LEFT JOIN movies m ON m.movieid = r.movieid"""
+
+MOST_RATED_MOVIE_ROWS_SQL = """
+SELECT * FROM movies WHERE movieid IN (
+  SELECT movieid FROM ratings GROUP BY movieid ORDER BY count(*) DESC, movieid LIMIT 10)"""
+
+ENRICHED_RATINGS_SQL = """
+SELECT r.userid, r.movieid, r.rate, r.times, v.sex, v.age
+FROM ratings r LEFT JOIN (SELECT DISTINCT userid, sex, age FROM viewers) v ON r.userid = v.userid"""
+
+RATINGS_PER_MOVIE_SQL = "SELECT movieid, count(*) AS total FROM ratings GROUP BY movieid"
+
+MEAN_RATING_PER_MOVIE_SQL = "SELECT movieid, avg(rate) AS avgrate FROM ratings GROUP BY movieid"
+
+CUT_MOVIES_SQL = """
+SELECT substr(movieid, 1, 8) AS movieid, substr(moviename, 1, 32) AS moviename,
+       substr(movietype, 1, 32) AS movietype
+FROM movies"""
+
+RATINGS_OF_MOST_RATED_BY_NUMBER_SQL = f"""
+SELECT * FROM ratings
+WHERE {_as_number('movieid')} = (SELECT {_as_number('movieid')} FROM {_MOST_RATED_ID})"""
+
+WOMEN_AGED_25_SQL = "SELECT * FROM viewers WHERE sex = 'F' AND age = '25'"
+
+MOVIES_RATED_OVER_50_SQL = """
+SELECT movieid, count(*) AS total FROM ratings GROUP BY movieid HAVING count(*) > 50"""
+
+ALIASED_COLUMNS_SQL = """
+SELECT r.USERID AS user_id, r.MovieId AS movie_id, u.Age AS age, r.rate AS score
+FROM ratings r JOIN (SELECT DISTINCT userid, age FROM viewers) u ON r.userid = u.userid"""
+
+UNKNOWN_RATERS_SQL = "SELECT userid FROM ratings EXCEPT SELECT userid FROM viewers"
+
+MEAN_BY_MOVIE_AND_SEX_SQL = """
+SELECT r.movieid, v.sex, avg(r.rate) AS avgrate, count(*) AS total
+FROM ratings r JOIN (SELECT DISTINCT userid, sex FROM viewers) v ON r.userid = v.userid
+GROUP BY r.movieid, v.sex"""
+
+RATINGS_OF_MOST_RATED_COUNT_SQL = f"""
+SELECT count(*) AS total FROM ratings WHERE movieid = {_MOST_RATED_ID}"""
+
+DISTINCT_VIEWERS_SQL = "SELECT DISTINCT * FROM viewers"
+
+USER_TOP_WITH_TIES_SQL = f"""
+WITH ranked AS (
+  SELECT movieid, rate, CAST(rank() OVER (ORDER BY rate DESC) AS INTEGER) AS rank
+  FROM ratings WHERE userid = {_MOST_ACTIVE_WOMAN} AND rate IS NOT NULL)
+SELECT k.movieid, m.moviename, k.rate, k.rank
+FROM ranked k LEFT JOIN movies m ON m.movieid = k.movieid
+WHERE k.rank <= 10"""
+
+MOVIES_BY_POPULARITY_SQL = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, movieid) AS pos, movieid, count(*) AS total
+FROM ratings GROUP BY movieid ORDER BY pos"""
+
+MOST_RATED_WITH_TITLES_SQL = """
+SELECT t.movieid, m.moviename, t.total
+FROM (SELECT movieid, count(*) AS total FROM ratings GROUP BY movieid
+      ORDER BY total DESC, movieid LIMIT 10) t
+LEFT JOIN movies m ON m.movieid = t.movieid
+ORDER BY t.total DESC, t.movieid"""
+
+MOST_FIVE_STAR_IDS_SQL = """
+SELECT movieid FROM ratings WHERE rate = 5
+GROUP BY movieid ORDER BY count(*) DESC, movieid LIMIT 10"""
+
+TOP_RATER_SQL = """
+SELECT userid, count(*) AS total FROM ratings GROUP BY userid ORDER BY total DESC, userid LIMIT 1"""
