@@ -254,3 +254,92 @@ def run_byte_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word count over the raw log lines."""
     return token_counts(_lines(spark, root))
+
+
+# --- the same answers in plain SQL ---------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names; the tests compare
+# each job with its statement. ``_PARSED_LINES`` states the parse rule once: one U+FEFF and one
+# trailing CR dropped, split on tab, trailing empty fields dropped, measures strict integers.
+
+_PARSED_LINES = r"""
+WITH c AS (
+  SELECT log_file, line_no, value,
+         regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS v
+  FROM traffic_lines),
+f AS (
+  SELECT *, CASE WHEN v <> '' AND regexp_replace(v, '\t+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(v, '\t+$', ''), chr(9)) END AS fields
+  FROM c),
+m AS (
+  SELECT *, len(fields) AS n,
+         CASE WHEN len(fields) >= 3 THEN fields[-3] END AS up_text,
+         CASE WHEN len(fields) >= 3 THEN fields[-2] END AS down_text
+  FROM f),
+parsed AS (
+  SELECT *, fields[2] AS phone, fields[-1] AS status,
+         CASE WHEN regexp_full_match(up_text, '[+-]?[0-9]+') THEN TRY_CAST(up_text AS BIGINT) END AS up,
+         CASE WHEN regexp_full_match(down_text, '[+-]?[0-9]+') THEN TRY_CAST(down_text AS BIGINT) END AS down
+  FROM m),
+good AS (SELECT * FROM parsed WHERE up IS NOT NULL AND down IS NOT NULL),
+totals AS (
+  SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+         CAST(sum(up) + sum(down) AS BIGINT) AS total, count(*) AS lines
+  FROM good GROUP BY phone)
+"""
+
+PHONE_TOTALS_SQL = _PARSED_LINES + "SELECT phone, up, down, total FROM totals"
+
+PARSED_GOOD_LINES_SQL = _PARSED_LINES + "SELECT log_file, line_no, phone, up, down FROM good"
+
+UNPARSABLE_LINES_SQL = _PARSED_LINES + """
+SELECT log_file, line_no, value,
+       CASE WHEN value = '' THEN 'empty line' WHEN n < 3 THEN 'too few fields'
+            WHEN up IS NULL THEN 'up is not a strict integer'
+            ELSE 'down is not a strict integer' END AS reason
+FROM parsed WHERE up IS NULL OR down IS NULL"""
+
+TOTALS_BY_STATUS_SQL = _PARSED_LINES + """
+SELECT status, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, count(*) AS lines
+FROM good GROUP BY status"""
+
+LINE_FIELDS_SQL = _PARSED_LINES + """
+SELECT log_file, line_no, fields, CAST(len(fields) AS INTEGER) AS n_fields FROM f"""
+
+FIELDS_BY_POSITION_SQL = _PARSED_LINES + """
+SELECT log_file, line_no, fields[2] AS second,
+       CASE WHEN len(fields) >= 3 THEN fields[-3] END AS third_last,
+       CASE WHEN len(fields) >= 2 THEN fields[-2] END AS second_last
+FROM f"""
+
+STRICT_UPLOAD_SQL = _PARSED_LINES + "SELECT log_file, line_no, up_text, up FROM parsed"
+
+TRAFFIC_REPORT_SQL = _PARSED_LINES + """
+SELECT phone, 'PhoneTraffic{up=' || up || ', down=' || down || ', sum=' || total || '}' AS report
+FROM totals"""
+
+TOTALS_IN_PHONE_ORDER_SQL = _PARSED_LINES + "SELECT phone, total FROM totals ORDER BY phone"
+
+TOP_PHONES_SQL = _PARSED_LINES + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, phone) AS INTEGER) AS rank,
+       phone, up, down, total
+FROM totals ORDER BY total DESC, phone LIMIT 10"""
+
+PHONE_MEASURES_SQL = _PARSED_LINES + """
+SELECT phone, lines, total,
+       CASE WHEN total <> 0 THEN CAST(down AS DOUBLE) / total END AS down_share,
+       CAST(total AS DOUBLE) / lines AS avg_bytes,
+       CAST(total % 1024 AS BIGINT) AS remainder
+FROM totals"""
+
+HOURLY_WINDOWS_SQL = _PARSED_LINES + r"""
+, timed AS (
+  SELECT *, trim(fields[1]) AS ts FROM good)
+SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(CAST(ts AS BIGINT) * 1000)) AS window_start,
+       phone, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down
+FROM timed WHERE regexp_full_match(ts, '[0-9]+')
+GROUP BY 1, 2"""
+
+LOG_TOKEN_COUNTS_SQL = r"""
+SELECT word, count(*) AS total
+FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM traffic_lines)
+GROUP BY word"""
