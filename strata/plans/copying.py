@@ -53,3 +53,29 @@ def run_copy_verify(spark: SparkSession, root: str) -> DataFrame:
     """Entries of ``source_tree`` missing or different under ``export/`` in ``target_tree``."""
     return verify_copy(read_table(spark, root, "source_tree"),
                        read_table(spark, root, "target_tree"), "export")
+
+
+# --- the same answers in plain SQL ---------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names; the tests compare
+# each job with its statement.
+
+PATH_PARTS_SQL = """
+SELECT path,
+       CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/[^/]*$', 1) ELSE '' END AS parent,
+       regexp_extract(path, '[^/]*$') AS name,
+       CAST(len(string_split(regexp_replace(path, '^/+', ''), '/')) AS INTEGER) AS depth
+FROM source_tree"""
+
+COPY_DESTINATIONS_SQL = """
+SELECT 'export/' || path AS src, 'export/' || path AS dst, is_dir, size_bytes AS size
+FROM source_tree"""
+
+COPY_DIFFERENCES_SQL = """
+SELECT path, status FROM (
+  SELECT s.path,
+         CASE WHEN t.path IS NULL THEN 'missing'
+              WHEN s.is_dir <> t.is_dir THEN 'kind'
+              WHEN NOT s.is_dir AND s.size_bytes <> t.size_bytes THEN 'size'
+              WHEN NOT s.is_dir AND s.body IS DISTINCT FROM t.body THEN 'content' END AS status
+  FROM source_tree s LEFT JOIN target_tree t ON t.path = 'export/' || s.path)
+WHERE status IS NOT NULL"""

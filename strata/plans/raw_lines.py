@@ -26,3 +26,10 @@ def run_union_all(spark: SparkSession, root: str) -> DataFrame:
     """All raw lines of the ``traffic_lines``, ``rating_feed`` and ``corpus_files`` tables."""
     return raw_lines(read_table(spark, root, "traffic_lines"), read_table(spark, root, "rating_feed"),
                      read_table(spark, root, "corpus_files"))
+
+
+# The same rows in plain SQL (DuckDB, tables registered as views under their names).
+RAW_LINES_SQL = """
+SELECT 'traffic' AS source, log_file AS name, value AS line FROM traffic_lines
+UNION ALL SELECT 'feed', file_name, value FROM rating_feed
+UNION ALL SELECT 'corpus', path, body FROM corpus_files"""
