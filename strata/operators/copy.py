@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.files import filesystem, join_path
+from strata.sources.files import filesystem, join_path, list_tree
 from strata.session import scratch_path
 
 REPORT_SCHEMA = "src string, dst string, is_dir boolean, bytes long, status string, error string"
@@ -51,6 +51,21 @@ def _same_bytes(fs_a, a: str, fs_b, b: str) -> bool:
                 return True
 
 
+def _copy_file(src_fs, src: str, dst_fs, dst: str, tmp: str) -> int:
+    """Stream ``src`` to the staging name ``tmp`` and move it to ``dst``; returns the bytes."""
+    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    n = 0
+    with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(tmp) as fout:
+        while True:
+            chunk = fin.read(CHUNK)
+            if not chunk:
+                break
+            fout.write(chunk)
+            n += len(chunk)
+    dst_fs.move(tmp, dst)
+    return n
+
+
 def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures: bool):
     import pyarrow.fs as pafs
 
@@ -63,35 +78,37 @@ def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures
             for row in batch.to_pylist():
                 src = join_path(src_root, row["src"])
                 dst = join_path(dst_root, row["dst"])
-                info = dst_fs.get_file_info(dst)
+                # ``pre`` is what the target held at ``dst`` before the copy began: True for a
+                # folder, False for a file, None for nothing. Deciding by it rather than by the
+                # live target keeps statuses exact while folders are created concurrently and
+                # when a retried task finds files an earlier attempt finished.
+                pre = row["pre"]
                 status, nbytes, error = "copied", 0, None
                 if row["is_dir"]:
-                    if info.type == pafs.FileType.Directory:
+                    if pre is True:
                         status = "exists"
-                    elif info.type == pafs.FileType.NotFound:
+                    elif pre is False:
+                        status, error = "failed", "a file is in the way of the folder"
+                    else:
                         dst_fs.create_dir(dst, recursive=True)
                         status = "created"
-                    else:
-                        status, error = "failed", "a file is in the way of the folder"
-                elif info.type == pafs.FileType.NotFound:
-                    parent = dst.rsplit("/", 1)[0]
-                    dst_fs.create_dir(parent, recursive=True)
-                    tmp = join_path(stage_root, uuid.uuid4().hex)
-                    with src_fs.open_input_stream(src) as fin, \
-                            dst_fs.open_output_stream(tmp) as fout:
-                        while True:
-                            chunk = fin.read(CHUNK)
-                            if not chunk:
-                                break
-                            fout.write(chunk)
-                            nbytes += len(chunk)
-                    dst_fs.move(tmp, dst)
-                elif info.type == pafs.FileType.Directory:
+                elif pre is True:
                     status, error = "failed", "a folder is in the way of the file"
-                elif info.size == row["size"] and _same_bytes(src_fs, src, dst_fs, dst):
-                    status = "skipped"
+                elif pre is False:
+                    if dst_fs.get_file_info(dst).size == row["size"] and \
+                            _same_bytes(src_fs, src, dst_fs, dst):
+                        status = "skipped"
+                    else:
+                        status, error = "failed", "target exists with other content"
                 else:
-                    status, error = "failed", "target exists with other content"
+                    info = dst_fs.get_file_info(dst)
+                    if info.type == pafs.FileType.NotFound:
+                        nbytes = _copy_file(src_fs, src, dst_fs, dst, join_path(stage_root, uuid.uuid4().hex))
+                    elif info.type == pafs.FileType.File and info.size == row["size"] and \
+                            _same_bytes(src_fs, src, dst_fs, dst):
+                        nbytes = info.size
+                    else:
+                        status, error = "failed", "target changed during the copy"
                 if status == "failed" and not ignore_failures:
                     raise RuntimeError(f"copy failed for {row['src']}: {error}")
                 for k, v in (("src", row["src"]), ("dst", row["dst"]), ("is_dir", row["is_dir"]),
@@ -103,6 +120,25 @@ def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures
     return run
 
 
+def _existing(spark: SparkSession, target_base: str, top: str) -> DataFrame:
+    """``(dst, pre)`` for what the target holds below ``top`` now: ``pre`` is True for a folder.
+
+    Taken before anything is copied, as a distributed listing joined to the plan by ``dst``.
+    """
+    import pyarrow.fs as pafs
+    fs, tb = filesystem(target_base)
+    kind = fs.get_file_info(join_path(tb, top)).type
+    schema = "dst string, pre boolean"
+    if kind == pafs.FileType.NotFound:
+        return spark.createDataFrame([], schema)
+    if kind != pafs.FileType.Directory:
+        return spark.createDataFrame([(top, False)], schema)
+    listing = list_tree(spark, join_path(target_base, top))
+    return listing.select(F.concat(F.lit(top + "/"), F.col("path")).alias("dst"),
+                          F.col("is_dir").alias("pre")).union(
+        spark.createDataFrame([(top, True)], schema))
+
+
 def _inside(inner: str, outer: str) -> bool:
     a, b = inner.rstrip("/") + "/", outer.rstrip("/") + "/"
     return a.startswith(b)
@@ -119,13 +155,15 @@ def copy_tree(spark: SparkSession, plan: DataFrame, source_base: str, target_bas
     if max_concurrency < 1:
         raise ValueError("max_concurrency must be at least 1")
     first_src = plan.select("src").limit(1).collect()
-    if first_src:
-        copied_root = join_path(source_base, first_src[0][0].split("/", 1)[0])
-        if _inside(target_base, copied_root):
-            raise ValueError("the target lies inside the source")
+    if not first_src:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    top = first_src[0][0].split("/", 1)[0]
+    if _inside(target_base, join_path(source_base, top)):
+        raise ValueError("the target lies inside the source")
     report = report or scratch_path(spark, "copy-report")
     fs, tb = filesystem(target_base)
     fs.create_dir(tb, recursive=True)
+    plan = plan.join(_existing(spark, target_base, top), "dst", "left")
     parent, name = tb.rstrip("/").rsplit("/", 1) if "/" in tb.rstrip("/") else ("", tb)
     staging_path = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
     fs.create_dir(staging_path, recursive=True)

@@ -343,3 +343,6 @@ LOG_TOKEN_COUNTS_SQL = r"""
 SELECT word, count(*) AS total
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM traffic_lines)
 GROUP BY word"""
+
+TOTALS_TEXT_LINES_SQL = _PARSED_LINES + """
+SELECT phone || chr(9) || up || chr(9) || down || chr(9) || total AS line FROM totals"""
