@@ -30,26 +30,38 @@ def _col(c) -> Column:
 def drop_bom(c) -> Column:
     """Drop one leading U+FEFF."""
     c = _col(c)
-    return F.when(c.startswith(BOM), F.substr(c, F.lit(2))).otherwise(c)
+    return F.substr(c, F.when(c.startswith(BOM), 2).otherwise(1))
 
 
 def clean_line(c) -> Column:
-    """Drop one leading U+FEFF and one trailing carriage return."""
-    c = drop_bom(c)
-    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
+    """Drop one leading U+FEFF and one trailing carriage return.
+
+    Written as one substring of the input whose bounds only test the input itself, so the
+    expression stays cheap wherever the optimizer copies it (for example into a pushed filter).
+    """
+    c = _col(c)
+    start = F.when(c.startswith(BOM), 2).otherwise(1)
+    cut = F.when(c.endswith("\r") & (F.length(c) >= start), 1).otherwise(0)
+    return F.substr(c, start, F.length(c) - start + 1 - cut)
 
 
 def java_split(c, sep: str) -> Column:
     """Split on each occurrence of the literal ``sep`` the way Java's ``String.split`` does.
 
     Leading and inner empty fields are kept, trailing empty fields are removed; an empty string
-    gives one empty field and a string made only of separators gives none.
+    gives one empty field and a string made only of separators gives none. A one-character
+    separator takes a regex-free path: ``rtrim`` drops the trailing separators and the split
+    itself uses Java's single-character fast path.
     """
     c = _col(c)
-    quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+        pattern = sep if sep not in ".$|()[]{}^?*+\\" else "\\" + sep
+    else:
+        pattern = "\\Q" + sep + "\\E"
+        stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return F.when((F.length(c) > 0) & (stripped == ""), _empty()).otherwise(
-        F.split(stripped, quoted, -1))
+        F.split(stripped, pattern, -1))
 
 
 def whitespace_tokens(c) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from strata.functions import (
     field_at, format_traffic, split_fields, strict_long, whitespace_tokens,
 )
+from strata.operators.rows import rows_where
 from strata.session import read_table
 from strata.sources.sinks import read_key_values, write_key_values
 
@@ -63,13 +64,12 @@ def traffic_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
             F.col("good"), F.lit(True)).otherwise(F.raise_error(
                 F.concat(F.lit("unparsable traffic line: "), F.col("reason")))))
     keep = [c for c in lines.columns if c != "value"]
-    return parsed.where("good").select(*keep, "phone", "up", "down", "status")
+    return rows_where(parsed, "good", [*keep, "phone", "up", "down", "status"])
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that break the parse rule, unchanged, with a short reason."""
-    return (parse_traffic(lines).where(~F.col("good"))
-            .select(*lines.columns, "reason"))
+    return rows_where(parse_traffic(lines), ~F.col("good"), [*lines.columns, "reason"])
 
 
 def traffic_totals(records: DataFrame) -> DataFrame:
@@ -242,8 +242,8 @@ def run_phone_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def run_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per phone and UTC hour: lines, up and down."""
-    parsed = parse_traffic(_lines(spark, root)).where("good")
-    return hourly_windows(parsed)
+    parsed = parse_traffic(_lines(spark, root))
+    return hourly_windows(rows_where(parsed, "good", ["fields", "phone", "up", "down"]))
 
 
 def run_byte_quantiles(spark: SparkSession, root: str) -> DataFrame:

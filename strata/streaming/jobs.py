@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.rows import rows_where
 from strata.plans import feed, text, traffic
 
 
@@ -59,7 +60,8 @@ def hourly_windows_stream(lines: DataFrame, partials: str, checkpoint: str,
                           **trigger) -> StreamingQuery:
     """Per-phone, per-hour partial counts of each batch; late lines join their own hour."""
     return _start(lines, {
-        partials: lambda b: traffic.hourly_windows(traffic.parse_traffic(b).where("good")),
+        partials: lambda b: traffic.hourly_windows(rows_where(
+            traffic.parse_traffic(b), "good", ["fields", "phone", "up", "down"])),
     }, checkpoint, **trigger)
 
 
