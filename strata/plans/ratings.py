@@ -257,8 +257,7 @@ def user_top_with_ties(star: Star, user, k: int = 10) -> DataFrame:
     """A viewer's ratings ranked by rate, keeping every row tied at rank ``k``; exact id match."""
     uid = user.select("userid").scalar() if isinstance(user, DataFrame) else F.lit(user)
     rows = star.ratings.where((F.col("userid") == uid) & F.col("rate").isNotNull())
-    ranked = top_k_with_ties(rows, [F.col("rate").desc()], k).withColumn(
-        "rank", F.col("rank").cast("int"))
+    ranked = top_k_with_ties(rows, "rate", k)
     # The viewer's ranked rows are few; the title lookup joins the catalogue's id and title.
     m = star.movies.select("movieid", "moviename")
     return ranked.join(m, "movieid", "left").select("movieid", "moviename", "rate", "rank")
