@@ -135,6 +135,17 @@ def byte_quantiles(records: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int
     return agg.select(F.inline(pairs)).select(F.col("q").cast("double"), "value")
 
 
+def status_mix(records: DataFrame) -> DataFrame:
+    """Per phone and status code: good lines and their share of the phone's good lines.
+
+    Lines are counted per (phone, status) first, so the window that gives each phone's total
+    only sees a handful of rows per phone, however many lines a busy phone has.
+    """
+    counts = records.groupBy("phone", "status").agg(F.count(F.lit(1)).alias("lines"))
+    per_phone = Window.partitionBy("phone")
+    return counts.withColumn("share", F.col("lines") / F.sum("lines").over(per_phone))
+
+
 def token_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Word count over raw lines: tokens split on space, tab, LF, CR and form feed, kept as is."""
     return (lines.select(F.explode(whitespace_tokens(value)).alias("word"))
@@ -251,6 +262,11 @@ def run_byte_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return byte_quantiles(traffic_records(_lines(spark, root)))
 
 
+def run_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each status code among each phone's good lines."""
+    return status_mix(traffic_records(_lines(spark, root)))
+
+
 def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word count over the raw log lines."""
     return token_counts(_lines(spark, root))
@@ -346,3 +362,8 @@ GROUP BY word"""
 
 TOTALS_TEXT_LINES_SQL = _PARSED_LINES + """
 SELECT phone || chr(9) || up || chr(9) || down || chr(9) || total AS line FROM totals"""
+
+STATUS_MIX_SQL = _PARSED_LINES + """
+SELECT phone, status, count(*) AS lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY phone) AS share
+FROM good GROUP BY phone, status"""

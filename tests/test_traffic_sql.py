@@ -19,6 +19,7 @@ CASES = {
     "arithmetic": (T.run_phone_measures, T.PHONE_MEASURES_SQL),
     "traffic_hourly_windows": (T.run_hourly_windows, T.HOURLY_WINDOWS_SQL),
     "traffic_log_word_count": (T.run_token_counts, T.LOG_TOKEN_COUNTS_SQL),
+    "traffic_status_mix": (T.run_status_mix, T.STATUS_MIX_SQL),
 }
 ORDERED = {"sort_by_key", "traffic_top_phones"}
 
