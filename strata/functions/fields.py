@@ -40,14 +40,27 @@ def strict_long(c) -> Column:
 parse_long = strict_long
 
 
+# A decimal number in text: optional sign, digits with an optional fraction, spaces around allowed.
+DECIMAL_TEXT = "^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*\\z"
+
+
+def decimal_value(c) -> Column:
+    """Text read as a decimal number (as a double), or null when it is not one.
+
+    Exponents, 'NaN' and 'Infinity' are not decimal numbers here, although a double cast reads them.
+    """
+    c = _col(c)
+    return F.when(c.cast("string").rlike(DECIMAL_TEXT), c.cast("string").try_cast("double"))
+
+
 def numeric_equals(c, value) -> Column:
-    """True when the text ``c``, read as a number, equals ``value``; text that is no number is false.
+    """True when the text ``c``, read as a decimal number, equals ``value``; other text is false.
 
-    Both sides are read as doubles, so '0123' equals 123 and ' 123 ' does too. Use it only when the
-    types really differ: an equality on the stored type is cheaper and reaches the Parquet scan.
+    '0123' equals 123 and ' 123 ' does too. Use it only when the types really differ: an equality
+    on the stored type is cheaper and reaches the Parquet scan.
     """
     v = value if isinstance(value, Column) else F.lit(value)
-    return F.coalesce(_col(c).try_cast("double") == v.try_cast("double"), F.lit(False))
+    return F.coalesce(decimal_value(c) == decimal_value(v), F.lit(False))
 
 
 def format_traffic(up, down) -> Column:

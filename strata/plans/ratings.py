@@ -461,7 +461,8 @@ _MOST_ACTIVE_WOMAN = """(SELECT v.userid FROM (SELECT DISTINCT userid FROM viewe
 
 
 def _as_number(c: str) -> str:
-    return f"TRY_CAST(trim({c}) AS DOUBLE)"
+    return (f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*') "
+            f"THEN TRY_CAST(trim({c}) AS DOUBLE) END")
 
 
 MEAN_RATING_BY_AGE_SQL = f"""

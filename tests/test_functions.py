@@ -71,3 +71,9 @@ def test_path_parts(spark):
     got = [tuple(r) for r in df.select(path_parts("p").alias("x")).select("x.*").collect()]
     assert got == [("a/b", "%41%20x.txt", 3), ("", "top", 1), ("/a", "b.txt", 2),
                    ("s3://h/a", "b", 2)]
+
+
+def test_numeric_equals_accepts_only_decimal_text(spark):
+    got = one_col(spark, ["1e3", "NaN", "Infinity", "1000.0", "+1000", ".5"],
+                  lambda c: numeric_equals(c, 1000))
+    assert got == [False, False, False, True, True, False]
