@@ -133,3 +133,28 @@ def test_copy_failures_and_guards(spark, tmp_path):
         copy_tree(spark, plan, str(tmp_path), str(target), str(tmp_path / "r2"), max_concurrency=0)
     with pytest.raises(ValueError):
         copy_tree(spark, plan, str(tmp_path), str(src / "inner"), str(tmp_path / "r3"))
+
+
+def test_word_count_stream_survives_restart(spark, tmp_path):
+    from strata import streaming
+    from strata.plans import text
+
+    # made-up documents, delivered in two parts
+    docs = [("a.txt", "x y\nx"), ("b.txt", "﻿y z\r\n"), ("c.txt", ""), ("d.txt", "x\tx  w")]
+    schema = "path string, body string"
+    arrivals, partials, ckpt = (str(tmp_path / n) for n in ("in", "partials", "ckpt"))
+
+    def run_once():
+        stream = spark.readStream.schema(schema).parquet(arrivals)
+        query = streaming.word_count_stream(stream, partials, ckpt)
+        query.awaitTermination()
+        return {r.word: r.total for r in streaming.running_word_counts(spark, partials).collect()}
+
+    spark.createDataFrame(docs[:2], schema).write.mode("append").parquet(arrivals)
+    first = run_once()
+    spark.createDataFrame(docs[2:], schema).write.mode("append").parquet(arrivals)
+    second = run_once()
+    third = run_once()
+    batch = {r.word: r.total for r in text.word_count(spark.createDataFrame(docs, schema)).collect()}
+    assert first == {"x": 2, "y": 2, "z": 1}
+    assert second == third == batch
