@@ -62,10 +62,16 @@ def _k_rows(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def _titles_for(movies: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(movieid, moviename)`` of the k-row id set, title cut; null title for unknown ids."""
-    return movies.select("movieid", title().alias("moviename")).join(
-        _k_rows(ids), "movieid", "right")
+def _with_titles(rows: DataFrame, movies: DataFrame, cut: bool = True) -> DataFrame:
+    """The k rows ``rows`` with the title of their movieid (null for unknown ids).
+
+    The catalogue is first cut to the k ids by a semi join against the broadcast k rows, so the
+    join that adds titles has two small sides, however large the catalogue grows.
+    """
+    name = title().alias("moviename") if cut else F.col("moviename")
+    named = movies.join(_k_rows(rows.select("movieid")), "movieid", "left_semi").select(
+        "movieid", name)
+    return rows.join(_k_rows(named), "movieid", "left")
 
 
 # --- joins -------------------------------------------------------------------------------------
@@ -86,9 +92,21 @@ def ratings_of_segment_in_on(star: Star, segment: Column) -> DataFrame:
 
 
 def viewers_with_ratings(star: Star) -> DataFrame:
-    """Left join from viewers: every viewer once, with each of their ratings or one null row."""
+    """Left join from viewers: every viewer once, with each of their ratings or one null row.
+
+    Planned as the ratings of known viewers (an inner join with the fact on the streamed side,
+    where adaptive execution can split a viewer holding a large share of the ratings) plus the
+    viewers with no rating (an anti join against the distinct rating userids). A literal left join
+    would put the fact on the build side, where a hot viewer's ratings all meet in one task.
+    """
     v = distinct_by(star.viewers, "userid").select("userid", "sex")
-    return v.join(star.ratings, "userid", "left").select("userid", "sex", "movieid", "rate", "times")
+    rated = star.ratings.join(v, "userid", "inner").select(
+        "userid", "sex", "movieid", "rate", "times")
+    raters = star.ratings.select("userid").distinct()
+    unrated = v.join(raters, "userid", "left_anti").select(
+        "userid", "sex", F.lit(None).cast("string").alias("movieid"),
+        F.lit(None).cast("tinyint").alias("rate"), F.lit(None).cast("string").alias("times"))
+    return rated.unionByName(unrated)
 
 
 def ratings_left_on_filter(star: Star, segment: Column) -> DataFrame:
@@ -181,7 +199,7 @@ def movies_by_popularity(ratings: DataFrame) -> DataFrame:
 def most_rated(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` most-rated movies with counts and (uncut) titles."""
     top = top_k(rating_counts(star.ratings), [F.col("total").desc(), F.col("movieid").asc()], k)
-    named = star.movies.select("movieid", "moviename").join(_k_rows(top), "movieid", "right")
+    named = _with_titles(top, star.movies, cut=False)
     return named.select("movieid", "moviename", "total").orderBy(
         F.col("total").desc(), F.col("movieid").asc())
 
@@ -240,7 +258,7 @@ def top_rated(star: Star, segment: Column | None = None, more_than: int = 50,
                                      F.count(F.lit(1)).alias("total"))
     order = [F.col("avgrate").desc_nulls_last(), F.col("movieid").asc()]
     best = top_k(stats.where(F.col("total") > more_than), order, k)
-    return _titles_for(star.movies, best).select(
+    return _with_titles(best, star.movies).select(
         "movieid", "moviename", "avgrate", "total").orderBy(*order)
 
 
