@@ -219,6 +219,19 @@ def top_rater(ratings: DataFrame) -> DataFrame:
                  [F.col("total").desc(), F.col("userid").asc()], 1)
 
 
+def monthly_ratings(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC calendar month of the rating time: number of ratings and mean rate.
+
+    Rows whose time is not a whole number of epoch seconds are left out; null rates count as
+    ratings but not in the mean. The month is the first day of the month.
+    """
+    secs = F.when(F.col("times").rlike("^[0-9]{1,12}\\z"), F.col("times").cast("bigint"))
+    month = F.trunc(F.to_date(F.timestamp_seconds(secs)), "month")
+    return (ratings.where(secs.isNotNull())
+            .groupBy("movieid", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rate").alias("avgrate")))
+
+
 # --- end-to-end questions ----------------------------------------------------------------------
 
 def most_active(star: Star, segment: Column | None = None, k: int = 1) -> DataFrame:
@@ -461,6 +474,11 @@ def run_top_one_group(spark, root):
     return top_rater(read_table(spark, root, "ratings"))
 
 
+def run_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and mean rate per movie and month."""
+    return monthly_ratings(read_table(spark, root, "ratings"))
+
+
 def run_approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01):
     """Estimated distinct raters per movie (HyperLogLog++, relative standard deviation ``rsd``)."""
     ratings = read_table(spark, root, "ratings")
@@ -620,3 +638,10 @@ GROUP BY movieid ORDER BY count(*) DESC, movieid LIMIT 10"""
 
 TOP_RATER_SQL = """
 SELECT userid, count(*) AS total FROM ratings GROUP BY userid ORDER BY total DESC, userid LIMIT 1"""
+
+MONTHLY_RATINGS_SQL = """
+SELECT movieid,
+       CAST(date_trunc('month', to_timestamp(CAST(times AS BIGINT))) AS DATE) AS month,
+       count(*) AS ratings, avg(rate) AS avgrate
+FROM ratings WHERE regexp_full_match(times, '[0-9]{1,12}')
+GROUP BY 1, 2"""
