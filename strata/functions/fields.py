@@ -49,8 +49,9 @@ def decimal_value(c) -> Column:
 
     Exponents, 'NaN' and 'Infinity' are not decimal numbers here, although a double cast reads them.
     """
-    c = _col(c)
-    return F.when(c.cast("string").rlike(DECIMAL_TEXT), c.cast("string").try_cast("double"))
+    # The input is referenced once, so a scalar subquery passed in is planned once: an anchored
+    # pattern extracts the whole text or '', and '' does not cast.
+    return F.regexp_extract(_col(c).cast("string"), DECIMAL_TEXT, 0).try_cast("double")
 
 
 def numeric_equals(c, value) -> Column:
