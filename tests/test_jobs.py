@@ -158,3 +158,19 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     batch = {r.word: r.total for r in text.word_count(spark.createDataFrame(docs, schema)).collect()}
     assert first == {"x": 2, "y": 2, "z": 1}
     assert second == third == batch
+
+
+def test_hourly_windows_stream_equals_batch(spark, tmp_path):
+    from strata import streaming
+    from tests.helpers import data_dir
+
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "traffic_lines.parquet"))
+    arrivals, partials, ckpt = (str(tmp_path / n) for n in ("in", "partials", "ckpt"))
+    half = F.pmod(F.xxhash64("log_file"), F.lit(2))
+    for phase in (0, 1):
+        lines.where(half == phase).write.mode("append").parquet(arrivals)
+        stream = spark.readStream.schema(lines.schema).parquet(arrivals)
+        streaming.hourly_windows_stream(stream, partials, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in streaming.running_hourly_windows(spark, partials).collect())
+    want = sorted(tuple(r) for r in traffic.run_hourly_windows(spark, data_dir("sf0.001")).collect())
+    assert got == want
