@@ -185,12 +185,14 @@ def copy_tree(spark: SparkSession, plan: DataFrame, source_base: str, target_bas
 def verify_copy(source: DataFrame, target: DataFrame, prefix: str = "export") -> DataFrame:
     """Source entries whose copy under ``prefix`` is missing or differs: ``(path, status)``.
 
-    Both sides are listings ``(path, is_dir, size_bytes, body)``; ``body`` may be the content or a
-    digest of it. Status is 'missing', 'kind' (folder against file), 'size' or 'content'.
+    Both sides are listings ``(path, is_dir, size_bytes, body)``. Bodies are reduced to their
+    SHA-256 digest before the join, so the shuffle carries fixed-size keys, never file contents;
+    a body missing on one side only counts as different content. Status is 'missing', 'kind'
+    (folder against file), 'size' or 'content'.
     """
     t = target.select(F.col("path").alias("t_path"), F.col("is_dir").alias("t_dir"),
-                      F.col("size_bytes").alias("t_size"), F.col("body").alias("t_body"))
-    s = source.select("path", "is_dir", "size_bytes", "body").withColumn(
+                      F.col("size_bytes").alias("t_size"), F.sha2("body", 256).alias("t_body"))
+    s = source.select("path", "is_dir", "size_bytes", F.sha2("body", 256).alias("body")).withColumn(
         "t_path", F.concat(F.lit(prefix.strip("/") + "/"), F.col("path")))
     j = s.join(t, "t_path", "left")
     status = (F.when(F.col("t_dir").isNull(), "missing")
