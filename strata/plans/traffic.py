@@ -15,6 +15,7 @@ holding a large share of the lines costs no more than any other key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -159,9 +160,22 @@ def phone_traffic_job(lines: DataFrame, output: str, quarantine: str) -> DataFra
     The report is written sorted by phone (as bytes) into ``output``, which must not exist yet.
     Returns the totals read back from the written text.
     """
-    bad_lines(lines).write.mode("errorifexists").parquet(quarantine)
-    report = traffic_report(traffic_totals(traffic_records(lines)))
-    write_key_values(report, output, "phone", ["report"])
+    # One scan and parse feeds both outputs: the parse is kept on executor disks in a compact
+    # form (the raw text only for bad lines, phone and measures only for good ones). A lost
+    # block is recomputed from the input.
+    parsed = parse_traffic(lines).select(
+        "log_file", "line_no", "good", F.when(~F.col("good"), F.col("value")).alias("value"),
+        "reason", F.when(F.col("good"), F.col("phone")).alias("phone"),
+        F.when(F.col("good"), F.col("up")).alias("up"),
+        F.when(F.col("good"), F.col("down")).alias("down"),
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        parsed.where(~F.col("good")).select(*LINE_COLUMNS, "reason") \
+            .write.mode("errorifexists").parquet(quarantine)
+        report = traffic_report(traffic_totals(parsed.where("good")))
+        write_key_values(report, output, "phone", ["report"])
+    finally:
+        parsed.unpersist()
     spark = lines.sparkSession
     text = read_key_values(spark, output, "phone", ["report"])
     pattern = "^PhoneTraffic\\{up=(-?[0-9]+), down=(-?[0-9]+), sum=(-?[0-9]+)\\}\\z"
