@@ -65,13 +65,11 @@ def _k_rows(df: DataFrame) -> DataFrame:
 def _with_titles(rows: DataFrame, movies: DataFrame, cut: bool = True) -> DataFrame:
     """The k rows ``rows`` with the title of their movieid (null for unknown ids).
 
-    The catalogue is first cut to the k ids by a semi join against the broadcast k rows, so the
-    join that adds titles has two small sides, however large the catalogue grows.
+    A left join from the k rows: Spark broadcasts the catalogue when its measured size allows
+    (it does not grow with the ratings), and otherwise shuffles it against the k rows.
     """
     name = title().alias("moviename") if cut else F.col("moviename")
-    named = movies.join(_k_rows(rows.select("movieid")), "movieid", "left_semi").select(
-        "movieid", name)
-    return rows.join(_k_rows(named), "movieid", "left")
+    return rows.join(movies.select("movieid", name), "movieid", "left")
 
 
 # --- joins -------------------------------------------------------------------------------------
