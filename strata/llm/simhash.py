@@ -170,6 +170,17 @@ def near_duplicates(docs: DataFrame, words_each: int = 3, max_bits: int = 3,
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def without_copies(docs: DataFrame, words_each: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the smallest ``doc_id`` stays.
+
+    Rows that share that id all stay, and so do rows without an id in a group that has no other.
+    """
+    groups = near_duplicates(docs, words_each, max_bits)
+    copies = (groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .select(F.col("doc_id").alias("copy_id")).distinct())
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy_id"]), "left_anti")
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``: three-word shingles, at most three differing bits."""
     return near_duplicates(read_table(spark, root, "documents"))
