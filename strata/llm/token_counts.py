@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,8 @@ HELD = 2_000_000
 # How often one text of a block has a pre-token; higher counts take several entries.
 ENTRY = np.dtype([("text", "<u2"), ("times", "u1")])
 _MOST = 255
+# Tokens that some of the pre-tokens add to one text of a block.
+SUM = np.dtype([("text", "<u2"), ("tokens", "<i8")])
 
 
 class PreTokens:
@@ -96,6 +100,12 @@ def frequencies(texts: list[bytes], tokenizer: str) -> tuple[list[str], np.ndarr
     return list(known.numbers), np.searchsorted(key // BLOCK_TEXTS, np.arange(1, len(known.numbers) + 1)), entries
 
 
+def _cut(entries: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The packed entries as one binary value for each stretch between two starts."""
+    offsets = pa.py_buffer((starts * entries.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(entries.tobytes())])
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """The rows of a partition in blocks of a bounded size: their ids and texts."""
     for batch in batches:
@@ -121,26 +131,29 @@ def token_counts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     with open(tokenizer_file, encoding="utf-8") as file:
         rules = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    about = [StructField("doc_id", rows.schema["doc_id"].dataType), StructField("n_bytes", LongType())]
+    id_type = rows.schema["doc_id"].dataType
+    # Each text also has a row of its own, without piece and sums, that carries its id and size.
+    about = [StructField("doc_id", id_type), StructField("n_bytes", LongType())]
+    counted = StructType([StructField("block", LongType()), StructField("piece", BinaryType()),
+                          StructField("deal", IntegerType()), StructField("entries", BinaryType()), *about])
+    summed = StructType([StructField("block", LongType()), StructField("text", IntegerType()),
+                         StructField("sums", BinaryType()), *about])
+    result = StructType([*about, StructField("n_tokens", LongType())])
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 20
         for number, (ids, texts) in enumerate(_blocks(batches)):
-            block, n = (first + number) * BLOCK_TEXTS, len(texts)
+            block, n = first + number, len(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, pa.binary()), pa.array(range(n), pa.int32()), pa.array(range(block, block + n)),
+                [pa.array(np.full(n, block)), pa.nulls(n, pa.binary()), pa.array(range(n), pa.int32()),
                  pa.nulls(n, pa.binary()), ids, pa.array(map(len, texts), pa.int64())], counted.names)
             pieces, ends, entries = frequencies(texts, rules.value)
-            m = len(pieces)
-            starts = np.concatenate([[0], ends]).astype(np.int64)
-            common = np.diff(starts) > max(8, n / COMMON)
-            offsets = pa.py_buffer((starts * ENTRY.itemsize).astype(np.int32))
+            starts, n = np.concatenate([[0], ends]), len(pieces)
+            common = np.diff(starts) > max(8, len(texts) / COMMON)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p.encode() for p in pieces], pa.binary()),
-                 pa.array(np.where(common, 1 + (first + number) % (1 << 30), 0), pa.int32()),
-                 pa.array(np.full(m, block)),
-                 pa.Array.from_buffers(pa.binary(), m, [None, offsets, pa.py_buffer(entries.tobytes())]),
-                 pa.nulls(m, ids.type), pa.nulls(m, pa.int64())], counted.names)
+                [pa.array(np.full(n, block)), pa.array([p.encode() for p in pieces], pa.binary()),
+                 pa.array(np.where(common, 1 + block % (1 << 30), 0), pa.int32()), _cut(entries, starts),
+                 pa.nulls(n, ids.type), pa.nulls(n, pa.int64())], counted.names)
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -148,22 +161,24 @@ def token_counts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
         known: dict[bytes, int] = {}
         held, waiting = [], 0
 
-        def summed(id_type: pa.DataType) -> pa.RecordBatch:
+        def sums() -> pa.RecordBatch:
+            """What is held, as one row for each block."""
             key, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            tokens = np.bincount(place, np.concatenate([t for _, t in held])).astype(np.int64)
+            part = np.empty(len(key), SUM)
+            part["text"] = key % BLOCK_TEXTS
+            part["tokens"] = np.bincount(place, np.concatenate([t for _, t in held]))
+            blocks, starts = np.unique(key // BLOCK_TEXTS, return_index=True)
             held.clear()
+            n = len(blocks)
             return pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.nulls(len(key), id_type), pa.nulls(len(key), pa.int64()), pa.array(tokens)],
-                totals.names)
+                [pa.array(blocks), pa.nulls(n, pa.int32()), _cut(part, np.append(starts, len(key))),
+                 pa.nulls(n, batch.column("doc_id").type), pa.nulls(n, pa.int64())], summed.names)
 
-        id_type = None
         for batch in batches:
-            id_type = batch.column("doc_id").type
             texts = batch.filter(pa.compute.is_null(batch.column("piece")))
             if texts.num_rows:
                 yield pa.RecordBatch.from_arrays(
-                    [texts.column("block"), texts.column("doc_id"), texts.column("n_bytes"),
-                     pa.array(np.zeros(texts.num_rows, np.int64))], totals.names)
+                    [texts.column(c) for c in ("block", "deal", "entries", "doc_id", "n_bytes")], summed.names)
             words = batch.filter(pa.compute.is_valid(batch.column("piece")))
             if not words.num_rows:
                 continue
@@ -177,22 +192,32 @@ def token_counts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
             n = np.fromiter(map(len, entries), np.int64, len(entries)) // ENTRY.itemsize
             each = np.frombuffer(b"".join(entries), ENTRY)
             tokens = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-            held.append((np.repeat(words.column("block").to_numpy(), n) + each["text"],
+            held.append((np.repeat(words.column("block").to_numpy() * BLOCK_TEXTS, n) + each["text"],
                          np.repeat(tokens, n) * each["times"]))
             waiting += len(each)
             if waiting > HELD:
-                yield summed(id_type)
+                yield sums()
                 waiting = 0
         if held:
-            yield summed(id_type)
-
-    counted = StructType([StructField("piece", BinaryType()), StructField("deal", IntegerType()),
-                          StructField("block", LongType()), StructField("entries", BinaryType()), *about])
-    totals = StructType([StructField("row", LongType()), *about, StructField("n_tokens", LongType())])
-    words = rows.mapInArrow(count_words, counted).repartition("piece", "deal")
-    return (words.mapInArrow(count_tokens, totals).groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"),
-                 F.sum("n_tokens").alias("n_tokens")).drop("row"))
+            yield sums()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(BLOCK_TEXTS, np.int64))
+        texts = []
+        for batch in batches:
+            texts.append(batch.filter(pa.compute.is_null(batch.column("sums"))))
+            parts = batch.filter(pa.compute.is_valid(batch.column("sums")))
+            for block, part in zip(parts.column("block").to_pylist(), parts.column("sums").to_pylist()):
+                part = np.frombuffer(part, SUM)
+                totals[block][part["text"]] += part["tokens"]
+        for batch in texts:
+            tokens = [totals[block][text] for block, text in zip(
+                batch.column("block").to_pylist(), batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())], result.names)
+
+    return (rows.mapInArrow(count_words, counted).repartition("piece", "deal")
+            .mapInArrow(count_tokens, summed).repartition("block").mapInArrow(add_up, result))
 
 
 def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
