@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ def strict_long(c) -> Column:
 parse_long = strict_long
 
 
+# Epoch seconds of the year 10000.
+END_OF_CALENDAR = 253_402_300_800
+
 # A decimal number in text: optional sign, digits with an optional fraction, spaces around allowed.
 DECIMAL_TEXT = "^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*\\z"
 
@@ -60,10 +65,23 @@ def numeric_equals(c, value) -> Column:
     '0123' equals 123 and ' 123 ' does too. Use it only when the types really differ: an equality
     on the stored type is cheaper and reaches the Parquet scan.
     """
+    if isinstance(value, float):
+        value = format(Decimal(repr(value)), "f")  # as text a large float would have an exponent
     v = value if isinstance(value, Column) else F.lit(value)
     return F.coalesce(decimal_value(c) == decimal_value(v), F.lit(False))
 
 
+def utc_date(seconds) -> Column:
+    """UTC date of a text with epoch seconds, in any session time zone.
+
+    Null for other text and for times from the year 10000 on.
+    """
+    c = _col(seconds)
+    number = F.when(c.rlike("^[0-9]+\\z"), c.try_cast("decimal(38,0)"))
+    days = F.floor(F.when(number < END_OF_CALENDAR, number).cast("bigint") / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def format_traffic(up, down) -> Column:
     """Render a traffic total as ``PhoneTraffic{up=U, down=D, sum=S}``."""
     up, down = _col(up), _col(down)
@@ -80,7 +98,7 @@ def path_parts(c) -> Column:
     bare = F.regexp_replace(c, "^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")
     bare = F.regexp_replace(bare, "^/+", "")
     return F.struct(
-        F.regexp_extract(c, "^(.*)/[^/]*\\z", 1).alias("parent"),
+        F.regexp_extract(c, "(?s)^(.*)/[^/]*\\z", 1).alias("parent"),
         F.substring_index(c, "/", -1).alias("name"),
         F.size(F.split(bare, "/")).alias("depth"),
     )

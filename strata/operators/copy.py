@@ -7,8 +7,8 @@ any depth. ``copy_tree`` creates the folders, then copies files in parallel task
 - a file is streamed in chunks to a staging name outside the target and then moved into place,
   so a task that dies leaves no partial file in the target;
 - nothing is overwritten: an identical existing file is ``skipped`` (which also makes task
-  retries and restarts safe), a different one ``failed``; with ``ignore_failures=False`` a failed
-  file fails the job;
+  retries and restarts safe), a different one ``failed``, and so is a file that can't be read or
+  written; with ``ignore_failures=False`` a failed file fails the job;
 - at most ``max_concurrency`` files are copied at once: the files are dealt into that many
   partitions, each copied by one task, one file after another;
 - the report is written once to a Parquet table and read back, so using the result never copies
@@ -17,6 +17,10 @@ any depth. ``copy_tree`` creates the folders, then copies files in parallel task
 
 from __future__ import annotations
 
+import contextlib
+import os
+import posixpath
+import re
 import uuid
 
 import pyarrow as pa
@@ -53,22 +57,50 @@ def _same_bytes(fs_a, a: str, fs_b, b: str) -> bool:
 
 def _copy_file(src_fs, src: str, dst_fs, dst: str, tmp: str) -> int:
     """Stream ``src`` to the staging name ``tmp`` and move it to ``dst``; returns the bytes."""
-    dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
     n = 0
-    with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(tmp) as fout:
-        while True:
-            chunk = fin.read(CHUNK)
-            if not chunk:
-                break
-            fout.write(chunk)
-            n += len(chunk)
-    dst_fs.move(tmp, dst)
+    with src_fs.open_input_stream(src) as fin:
+        dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+        try:
+            with dst_fs.open_output_stream(tmp) as fout:
+                while chunk := fin.read(CHUNK):
+                    fout.write(chunk)
+                    n += len(chunk)
+            dst_fs.move(tmp, dst)
+        except OSError:
+            with contextlib.suppress(OSError):
+                dst_fs.delete_file(tmp)
+            raise
     return n
 
 
-def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures: bool):
+def _copy_entry(row: dict, src_fs, src: str, dst_fs, dst: str, tmp: str) -> tuple[str, int, str | None]:
+    """Copy one planned entry; returns its status, the bytes copied and what went wrong.
+
+    ``pre`` is what the target held before the copy began: True for a folder, False for a file, None
+    for nothing. Deciding by it rather than by the live target keeps statuses exact while folders are
+    created concurrently and when a retried task finds files an earlier attempt finished.
+    """
     import pyarrow.fs as pafs
 
+    pre = row["pre"]
+    if row["is_dir"]:
+        if pre is False:
+            return "failed", 0, "a file is in the way of the folder"
+        if pre is None:
+            dst_fs.create_dir(dst, recursive=True)
+        return ("exists" if pre else "created"), 0, None
+    if pre is True:
+        return "failed", 0, "a folder is in the way of the file"
+    info = dst_fs.get_file_info(dst)
+    if pre is None and info.type == pafs.FileType.NotFound:
+        return "copied", _copy_file(src_fs, src, dst_fs, dst, tmp), None
+    same = info.type == pafs.FileType.File and info.size == row["size"] and _same_bytes(src_fs, src, dst_fs, dst)
+    if not same:
+        return "failed", 0, "target exists with other content"
+    return ("skipped", 0, None) if pre is False else ("copied", info.size, None)
+
+
+def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures: bool):
     def run(batches):
         src_fs, src_root = filesystem(source_base)
         dst_fs, dst_root = filesystem(target_base)
@@ -76,39 +108,12 @@ def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures
         for batch in batches:
             out = {k: [] for k in ("src", "dst", "is_dir", "bytes", "status", "error")}
             for row in batch.to_pylist():
-                src = join_path(src_root, row["src"])
-                dst = join_path(dst_root, row["dst"])
-                # ``pre`` is what the target held at ``dst`` before the copy began: True for a
-                # folder, False for a file, None for nothing. Deciding by it rather than by the
-                # live target keeps statuses exact while folders are created concurrently and
-                # when a retried task finds files an earlier attempt finished.
-                pre = row["pre"]
-                status, nbytes, error = "copied", 0, None
-                if row["is_dir"]:
-                    if pre is True:
-                        status = "exists"
-                    elif pre is False:
-                        status, error = "failed", "a file is in the way of the folder"
-                    else:
-                        dst_fs.create_dir(dst, recursive=True)
-                        status = "created"
-                elif pre is True:
-                    status, error = "failed", "a folder is in the way of the file"
-                elif pre is False:
-                    if dst_fs.get_file_info(dst).size == row["size"] and \
-                            _same_bytes(src_fs, src, dst_fs, dst):
-                        status = "skipped"
-                    else:
-                        status, error = "failed", "target exists with other content"
-                else:
-                    info = dst_fs.get_file_info(dst)
-                    if info.type == pafs.FileType.NotFound:
-                        nbytes = _copy_file(src_fs, src, dst_fs, dst, join_path(stage_root, uuid.uuid4().hex))
-                    elif info.type == pafs.FileType.File and info.size == row["size"] and \
-                            _same_bytes(src_fs, src, dst_fs, dst):
-                        nbytes = info.size
-                    else:
-                        status, error = "failed", "target changed during the copy"
+                try:
+                    status, nbytes, error = _copy_entry(
+                        row, src_fs, join_path(src_root, row["src"]), dst_fs, join_path(dst_root, row["dst"]),
+                        join_path(stage_root, uuid.uuid4().hex))
+                except OSError as problem:
+                    status, nbytes, error = "failed", 0, str(problem) or type(problem).__name__
                 if status == "failed" and not ignore_failures:
                     raise RuntimeError(f"copy failed for {row['src']}: {error}")
                 for k, v in (("src", row["src"]), ("dst", row["dst"]), ("is_dir", row["is_dir"]),
@@ -140,8 +145,12 @@ def _existing(spark: SparkSession, target_base: str, top: str) -> DataFrame:
 
 
 def _inside(inner: str, outer: str) -> bool:
-    a, b = inner.rstrip("/") + "/", outer.rstrip("/") + "/"
-    return a.startswith(b)
+    """Whether one folder is the other or lies below it, however the two are spelled."""
+    import pyarrow.fs as pafs
+
+    (fs_a, a), (fs_b, b) = filesystem(inner), filesystem(outer)
+    clean = os.path.realpath if isinstance(fs_a, pafs.LocalFileSystem) else posixpath.normpath
+    return fs_a == fs_b and (clean(a).rstrip("/") + "/").startswith(clean(b).rstrip("/") + "/")
 
 
 def copy_tree(spark: SparkSession, plan: DataFrame, source_base: str, target_base: str,
@@ -167,8 +176,8 @@ def copy_tree(spark: SparkSession, plan: DataFrame, source_base: str, target_bas
     parent, name = tb.rstrip("/").rsplit("/", 1) if "/" in tb.rstrip("/") else ("", tb)
     staging_path = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
     fs.create_dir(staging_path, recursive=True)
-    staging = (target_base.split("://")[0] + "://" + staging_path) if "://" in target_base \
-        else staging_path
+    store = re.match("[A-Za-z][A-Za-z0-9+.-]*://[^/]*", target_base)
+    staging = (store[0] if store else "") + staging_path
     try:
         task = _copy_task(source_base, target_base, staging, ignore_failures)
         dirs = plan.where("is_dir").repartition(spark.sparkContext.defaultParallelism)

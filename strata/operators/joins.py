@@ -2,26 +2,13 @@
 
 Dimensions in the rating star can hold the same row twice (a file loaded twice); ``distinct_by``
 keeps one row per key before any join so a fact row never multiplies.
-
-``broadcast_if_small`` hints a broadcast only after proving the side is small: it counts at most
-``max_rows + 1`` rows of it. Beyond the bound the ordinary shuffle join is used, and adaptive
-execution may still switch to a broadcast at run time from measured sizes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key; for rows that are exact copies per key this equals ``distinct()``."""
     return df.dropDuplicates(list(keys))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

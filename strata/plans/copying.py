@@ -6,6 +6,8 @@ every file that is already identical and copies only what is missing, never over
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ def dist_copy_job(spark: SparkSession, source: str, target: str, ignore_failures
                   max_concurrency: int = 3, work: str | None = None) -> DataFrame:
     """Copy the folder ``source`` to ``target/<source name>`` and return the target's listing.
 
-    ``work`` holds the listings and the per-entry report (``work/report``, with status and
-    error). Returns ``(path, is_dir, size)`` of everything under ``target`` afterwards.
+    Each run keeps its listings and its per-entry report (``report``, with status and error) in a
+    new folder below ``work``. Returns ``(path, is_dir, size)`` of everything under ``target`` afterwards.
     """
-    work = work or scratch_path(spark, "distcp")
+    work = f"{work.rstrip('/')}/run-{uuid.uuid4().hex}" if work else scratch_path(spark, "distcp")
     parent, name = _split(source)
     manifest = list_tree(spark, source, f"{work}/source-listing")
     plan = copy_plan(manifest, name)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import numeric_equals
-from strata.operators.joins import broadcast_if_small, distinct_by
+from strata.functions.fields import utc_date
+from strata.operators.joins import distinct_by
 from strata.operators.ranking import top_k, top_k_with_ties, with_position
 from strata.session import read_table
 from strata.sources.delimited import MOVIE_WIDTHS, conform
@@ -131,10 +132,12 @@ def star_join(star: Star) -> DataFrame:
         "userid", "movieid", "rate", "sex", "age", "moviename", "movietype")
 
 
-def enrich_ratings(star: Star, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Every rating with its viewer's sex and age; the viewer table is broadcast if proven small."""
-    v = broadcast_if_small(distinct_by(star.viewers, "userid").select("userid", "sex", "age"),
-                           max_broadcast_rows)
+def enrich_ratings(star: Star) -> DataFrame:
+    """Every rating with its viewer's sex and age.
+
+    Spark broadcasts the viewers while their measured size is below its own threshold.
+    """
+    v = distinct_by(star.viewers, "userid").select("userid", "sex", "age")
     return star.ratings.join(v, "userid", "left").select(
         "userid", "movieid", "rate", "times", "sex", "age")
 
@@ -220,16 +223,31 @@ def top_rater(ratings: DataFrame) -> DataFrame:
 def monthly_ratings(ratings: DataFrame) -> DataFrame:
     """Per movie and UTC calendar month of the rating time: number of ratings and mean rate.
 
-    Rows whose time is not a whole number of epoch seconds are left out; null rates count as
-    ratings but not in the mean. The month is the first day of the month.
+    Every rating counts. Those whose time is not a number of epoch seconds before the year 10000
+    have a null month. Null rates are not in the mean. The month is the first day of the month.
     """
-    secs = F.when(F.col("times").rlike("^[0-9]{1,12}\\z"), F.col("times").cast("bigint"))
-    month = F.trunc(F.to_date(F.timestamp_seconds(secs)), "month")
-    return (ratings.where(secs.isNotNull())
-            .groupBy("movieid", month.alias("month"))
+    month = F.trunc(utc_date("times"), "month")
+    return (ratings.groupBy("movieid", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rate").alias("avgrate")))
 
 
+def genre_ratings_by_age(star: Star) -> DataFrame:
+    """Mean rating and number of ratings per film genre and viewer age code.
+
+    A movie's genres are the distinct non-empty parts of its type; a rating counts under each of
+    them. Ratings are first summed per movie and age, so the genres multiply only those sums.
+    """
+    ages = distinct_by(star.viewers, "userid").select("userid", "age")
+    per_movie = (star.ratings.join(ages, "userid").groupBy("movieid", "age")
+                 .agg(F.sum("rate").alias("points"), F.count("rate").alias("rated"),
+                      F.count(F.lit(1)).alias("n")))
+    genres = F.explode(F.array_distinct(F.split("movietype", "\\|")))
+    tagged = star.movies.select("movieid", genres.alias("genre")).where("genre != ''")
+    return per_movie.join(tagged, "movieid").groupBy("genre", "age").agg(
+        F.try_divide(F.sum("points").cast("double"), F.sum("rated")).alias("avgrate"),
+        F.sum("n").alias("total"))
+
+
 # --- end-to-end questions ----------------------------------------------------------------------
 
 def most_active(star: Star, segment: Column | None = None, k: int = 1) -> DataFrame:
@@ -472,6 +490,11 @@ def run_top_one_group(spark, root):
     return top_rater(read_table(spark, root, "ratings"))
 
 
+def run_genre_ratings_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating and number of ratings per genre and viewer age code."""
+    return genre_ratings_by_age(load_star(spark, root))
+
+
 def run_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Ratings and mean rate per movie and month."""
     return monthly_ratings(read_table(spark, root, "ratings"))
@@ -637,9 +660,20 @@ GROUP BY movieid ORDER BY count(*) DESC, movieid LIMIT 10"""
 TOP_RATER_SQL = """
 SELECT userid, count(*) AS total FROM ratings GROUP BY userid ORDER BY total DESC, userid LIMIT 1"""
 
+GENRE_RATINGS_BY_AGE_SQL = """
+SELECT g.genre, v.age, avg(r.rate) AS avgrate, count(*) AS total
+FROM ratings r
+JOIN (SELECT DISTINCT userid, age FROM viewers) v ON v.userid = r.userid
+JOIN (SELECT DISTINCT movieid, unnest(string_split(movietype, '|')) AS genre FROM movies) g
+  ON g.movieid = r.movieid
+WHERE g.genre <> ''
+GROUP BY 1, 2"""
+
 MONTHLY_RATINGS_SQL = """
 SELECT movieid,
-       CAST(date_trunc('month', to_timestamp(CAST(times AS BIGINT))) AS DATE) AS month,
+       CAST(date_trunc('month', DATE '1970-01-01' + day) AS DATE) AS month,
        count(*) AS ratings, avg(rate) AS avgrate
-FROM ratings WHERE regexp_full_match(times, '[0-9]{1,12}')
+FROM (SELECT *, CASE WHEN regexp_full_match(times, '[0-9]+') AND TRY_CAST(times AS HUGEINT) < 253402300800
+                     THEN CAST(TRY_CAST(times AS HUGEINT) // 86400 AS INTEGER) END AS day
+      FROM ratings)
 GROUP BY 1, 2"""

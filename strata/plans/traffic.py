@@ -15,15 +15,15 @@ holding a large share of the lines costs no more than any other key.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (
     field_at, format_traffic, split_fields, strict_long, whitespace_tokens,
 )
+from strata.functions.fields import END_OF_CALENDAR
 from strata.operators.rows import rows_where
-from strata.session import read_table
+from strata.session import path_exists, read_table
 from strata.sources.sinks import read_key_values, write_key_values
 
 LINE_COLUMNS = ["log_file", "line_no", "value"]
@@ -115,11 +115,13 @@ def top_phones(totals: DataFrame, k: int = 10) -> DataFrame:
 def hourly_windows(records: DataFrame) -> DataFrame:
     """Lines and bytes per phone per UTC hour of event time (field 1, epoch milliseconds).
 
-    Lines whose time field, trimmed, is not all digits are dropped. A late line lands in the hour
+    Lines whose time field, trimmed, is not all digits are dropped, and so are times that no
+    timestamp can hold (from 9,223,372,036,854,776 ms on), which name no hour. A late line lands in the hour
     its own time belongs to, since grouping is by event time rather than arrival.
     """
     ts_text = F.trim(field_at("fields", 1))
     ms = F.when(ts_text.rlike("^[0-9]+\\z"), ts_text.try_cast("bigint"))
+    ms = F.when(ms < 9_223_372_036_854_776, ms)
     timed = records.withColumn("event_time", F.timestamp_millis(ms)).where(
         F.col("event_time").isNotNull())
     return (timed.groupBy(F.window("event_time", "1 hour").alias("w"), "phone")
@@ -147,6 +149,47 @@ def status_mix(records: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("lines") / F.sum("lines").over(per_phone))
 
 
+def domain_totals(lines: DataFrame) -> DataFrame:
+    """Upload, download and total bytes per domain (field 5) of the good lines.
+
+    A line with fewer than 10 fields has no domain field and counts under the empty domain.
+    """
+    domain = F.when(F.size("fields") >= 10, field_at("fields", 5)).otherwise("")
+    good = rows_where(parse_traffic(lines).withColumn("domain", domain), "good", ["domain", "up", "down"])
+    return (good.groupBy("domain").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+            .withColumn("total", F.col("up") + F.col("down")))
+
+
+def sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each phone's sessions of use: runs of lines less than ``gap_minutes`` apart.
+
+    Lines without a usable time before the year 10000 are dropped. Lines are first summed per phone
+    and millisecond and then per hour of activity, so that the only rows put in order for one phone
+    are the stretches that no gap interrupts within an hour.
+    """
+    ts_text = F.trim(field_at("fields", 1))
+    ms = F.when(ts_text.rlike("^[0-9]+\\z"), ts_text.try_cast("bigint"))
+    timed = rows_where(parse_traffic(lines).withColumn("ms", F.when(ms < END_OF_CALENDAR * 1000, ms)),
+                       F.col("good") & F.col("ms").isNotNull(), ["phone", "ms", "up", "down"])
+    sums = [F.sum(c).alias(c) for c in ("lines", "up", "down")]
+
+    def joined(rows: DataFrame, *within: str) -> DataFrame:
+        """Merge stretches (first, last) that follow each other without a gap."""
+        order = Window.partitionBy("phone", *within).orderBy("first")
+        silent = F.col("first") - F.lag("last").over(order) >= gap_minutes * 60_000
+        number = F.sum(F.when(F.coalesce(silent, F.lit(True)), 1).otherwise(0)).over(order)
+        return (rows.withColumn("number", number).groupBy("phone", *within, "number")
+                .agg(F.min("first").alias("first"), F.max("last").alias("last"), *sums).drop("number"))
+
+    moments = timed.groupBy("phone", F.col("ms").alias("first")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    hourly = joined(moments.withColumn("last", F.col("first"))
+                    .withColumn("hour", F.floor(F.col("first") / 3_600_000)), "hour")
+    return joined(hourly.drop("hour")).select(
+        "phone", F.timestamp_millis("first").alias("session_start"),
+        F.timestamp_millis("last").alias("session_end"), "lines", "up", "down")
+
+
 def token_counts(lines: DataFrame, value: str = "value") -> DataFrame:
     """Word count over raw lines: tokens split on space, tab, LF, CR and form feed, kept as is."""
     return (lines.select(F.explode(whitespace_tokens(value)).alias("word"))
@@ -157,26 +200,17 @@ def phone_traffic_job(lines: DataFrame, output: str, quarantine: str) -> DataFra
     """The batch job: quarantine bad lines, total per phone, write ``phone<TAB>report`` text.
 
     Bad lines go to the Parquet table ``quarantine`` with file, line number, raw value and reason.
-    The report is written sorted by phone (as bytes) into ``output``, which must not exist yet.
+    The report is written sorted by phone (as bytes) into ``output``. Neither may exist yet; that is
+    checked before anything is written.
     Returns the totals read back from the written text.
     """
-    # One scan and parse feeds both outputs: the parse is kept on executor disks in a compact
-    # form (the raw text only for bad lines, phone and measures only for good ones). A lost
-    # block is recomputed from the input.
-    parsed = parse_traffic(lines).select(
-        "log_file", "line_no", "good", F.when(~F.col("good"), F.col("value")).alias("value"),
-        "reason", F.when(F.col("good"), F.col("phone")).alias("phone"),
-        F.when(F.col("good"), F.col("up")).alias("up"),
-        F.when(F.col("good"), F.col("down")).alias("down"),
-    ).persist(StorageLevel.DISK_ONLY)
-    try:
-        parsed.where(~F.col("good")).select(*LINE_COLUMNS, "reason") \
-            .write.mode("errorifexists").parquet(quarantine)
-        report = traffic_report(traffic_totals(parsed.where("good")))
-        write_key_values(report, output, "phone", ["report"])
-    finally:
-        parsed.unpersist()
     spark = lines.sparkSession
+    for path in (output, quarantine):
+        if path_exists(spark, path):
+            raise FileExistsError(path)
+    # Two scans of the log cost less than keeping every parsed line between the two outputs.
+    write_key_values(traffic_report(traffic_totals(traffic_records(lines))), output, "phone", ["report"])
+    bad_lines(lines.select(*LINE_COLUMNS)).write.mode("errorifexists").parquet(quarantine)
     text = read_key_values(spark, output, "phone", ["report"])
     pattern = "^PhoneTraffic\\{up=(-?[0-9]+), down=(-?[0-9]+), sum=(-?[0-9]+)\\}\\z"
     return text.select(
@@ -265,6 +299,16 @@ def run_phone_measures(spark: SparkSession, root: str) -> DataFrame:
     return phone_measures(traffic_records(_lines(spark, root)))
 
 
+def run_domain_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes per domain of the ``traffic_lines``."""
+    return domain_totals(read_table(spark, root, "traffic_lines"))
+
+
+def run_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of use per phone in the ``traffic_lines``."""
+    return sessions(read_table(spark, root, "traffic_lines"))
+
+
 def run_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per phone and UTC hour: lines, up and down."""
     parsed = parse_traffic(_lines(spark, root))
@@ -361,6 +405,24 @@ SELECT phone, lines, total,
        CAST(total % 1024 AS BIGINT) AS remainder
 FROM totals"""
 
+DOMAIN_TOTALS_SQL = _PARSED_LINES + r"""
+SELECT CASE WHEN n >= 10 THEN fields[5] ELSE '' END AS domain, CAST(sum(up) AS BIGINT) AS up,
+       CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM good GROUP BY 1"""
+
+SESSIONS_SQL = _PARSED_LINES + r"""
+, timed AS (
+  SELECT phone, up, down, CAST(trim(fields[1]) AS BIGINT) AS ms FROM good
+  WHERE regexp_full_match(trim(fields[1]), '[0-9]+') AND TRY_CAST(trim(fields[1]) AS HUGEINT) < 253402300800000),
+started AS (
+  SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY phone ORDER BY ms) < 1800000 THEN 0 ELSE 1 END AS opens
+  FROM timed),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY phone ORDER BY ms) AS session FROM started)
+SELECT phone, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS session_end,
+       count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down
+FROM numbered GROUP BY phone, session"""
+
 HOURLY_WINDOWS_SQL = _PARSED_LINES + r"""
 , timed AS (
   SELECT *, trim(fields[1]) AS ts FROM good)

@@ -19,7 +19,7 @@ def write_key_values(df: DataFrame, path: str, key: str, values: list[str],
     """
     ranged = (df.repartitionByRange(partitions, key) if partitions
               else df.repartitionByRange(key))
-    cols = [F.col(key)] + [F.coalesce(F.col(v).cast("string"), F.lit(NULL_TEXT)) for v in values]
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in (key, *values)]
     (ranged.sortWithinPartitions(key)
      .select(F.concat_ws("\t", *cols).alias("value"))
      .write.mode("errorifexists").text(path))

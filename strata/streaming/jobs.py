@@ -22,8 +22,10 @@ def _start(stream: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame
     """Run ``stream`` so that each batch writes ``fn(batch)`` to ``<path>/batch_id=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read once for all outputs
         for path, fn in outputs.items():
             fn(batch).write.mode("overwrite").parquet(_batch_path(path, batch_id))
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:

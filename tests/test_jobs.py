@@ -55,6 +55,19 @@ def test_latest_upsert_keeps_newest_and_is_idempotent(spark, tmp_path):
     assert once == twice == [("1", "10", 4, "200"), ("4", "13", 5, "400")]
 
 
+def test_merge_leaves_stored_files_alone(spark, tmp_path):
+    ratings, lines = frames(spark)
+    table, bad = tmp_path / "latest", tmp_path / "bad"
+    feed.create_latest_table(ratings, str(table))
+    before = {p: p.stat().st_mtime_ns for p in table.rglob("*.parquet")}
+    for _ in range(2):
+        merged = feed.upsert_latest(lines, str(table), str(bad)).collect()
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    assert spark.read.parquet(str(bad)).count() == 3
+    feed.compact_latest(spark, str(table), str(tmp_path / "compact"))
+    assert sorted(feed.latest_ratings(spark, str(tmp_path / "compact")).collect()) == sorted(merged)
+
+
 def test_key_value_sink_sorts_and_refuses_existing_folder(spark, tmp_path):
     rows = [("8123", 1), ("13800000000", 2), ("1", 3), ("a", None)]
     df = spark.createDataFrame(rows, "k string, v long").repartition(3)
@@ -79,8 +92,17 @@ def test_traffic_job_quarantines_and_refuses_existing_output(spark, tmp_path):
     got = [tuple(r) for r in traffic.phone_traffic_job(lines, out, bad).collect()]
     assert got == [("137", 15, 27, 42)]
     assert spark.read.parquet(bad).count() == 3
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         traffic.phone_traffic_job(lines, out, str(tmp_path / "bad2"))
+    assert not (tmp_path / "bad2").exists()
+
+
+def test_totals_beyond_a_long_raise(spark):
+    most = 2 ** 63 - 1
+    lines = spark.createDataFrame([("f", i, f"1\t137\t{most}\t0\t200") for i in range(2)],
+                                  "log_file string, line_no int, value string")
+    with pytest.raises(Exception, match="(?i)overflow"):
+        traffic.traffic_totals(traffic.traffic_records(lines)).collect()
 
 
 def make_tree(root, files, dirs=()):
@@ -135,6 +157,38 @@ def test_copy_failures_and_guards(spark, tmp_path):
         copy_tree(spark, plan, str(tmp_path), str(src / "inner"), str(tmp_path / "r3"))
 
 
+def test_unreadable_file_fails_alone(spark, tmp_path):
+    src = tmp_path / "export"
+    make_tree(str(src), SOURCE)
+    plan = copy_plan(list_tree(spark, str(src)), "export")
+    plan = spark.createDataFrame(plan.collect(), plan.schema)
+    (src / "a/b/c.txt").unlink()
+    report = {r.src: r for r in copy_tree(spark, plan, str(tmp_path), str(tmp_path / "t"),
+                                          str(tmp_path / "r"), ignore_failures=True).collect()}
+    assert report["export/a/b/c.txt"].status == "failed" and report["export/a/b/c.txt"].error
+    assert {r.status for k, r in report.items() if k != "export/a/b/c.txt"} == {"copied", "created"}
+    with pytest.raises(Exception, match="copy failed"):
+        copy_tree(spark, plan, str(tmp_path), str(tmp_path / "t2"), str(tmp_path / "r2"))
+
+
+def test_target_inside_the_source_is_found_in_any_spelling(spark, tmp_path):
+    src = tmp_path / "export"
+    make_tree(str(src), SOURCE)
+    plan = copy_plan(list_tree(spark, str(src)), "export")
+    for target in (f"file://{src}/inner", f"{tmp_path}/x/../export/inner", f"{src}"):
+        with pytest.raises(ValueError):
+            copy_tree(spark, plan, str(tmp_path), target, str(tmp_path / "r"))
+
+
+def test_copy_job_runs_again_with_the_same_arguments(spark, tmp_path):
+    from strata.plans.copying import dist_copy_job
+
+    make_tree(str(tmp_path / "export"), SOURCE)
+    runs = [sorted(map(tuple, dist_copy_job(spark, str(tmp_path / "export"), str(tmp_path / "t"),
+                                            work=str(tmp_path / "w")).collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and len(runs[0]) > len(SOURCE)
+
+
 def test_word_count_stream_survives_restart(spark, tmp_path):
     from strata import streaming
     from strata.plans import text

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_small, distinct_by
+from strata.operators.joins import distinct_by
 from strata.operators.ranking import dense_ids, top_k, top_k_with_ties, with_position
 from strata.operators.rows import rows_where
 
@@ -51,13 +51,9 @@ def test_rows_where_keeps_types_and_drops_the_rest(spark):
     assert [tuple(r) for r in out.collect()] == [(1, "a")]
 
 
-def test_distinct_by_and_checked_broadcast(spark):
+def test_distinct_by_keeps_one_row_a_key(spark):
     df = spark.createDataFrame([("1", "F"), ("1", "F"), ("2", None)], "u string, s string")
     assert sorted(tuple(r) for r in distinct_by(df, "u").collect()) == [("1", "F"), ("2", None)]
-    small = broadcast_if_small(df, 5)
-    big = broadcast_if_small(df, 2)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
 
 
 def test_top_k_orders_and_limits(spark):

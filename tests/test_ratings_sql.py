@@ -37,6 +37,7 @@ CASES = {
     "top_k": (R.run_top_k, R.MOST_RATED_WITH_TITLES_SQL),
     "top_k_hidden_key": (R.run_top_k_hidden_key, R.MOST_FIVE_STAR_IDS_SQL),
     "top_one_group": (R.run_top_one_group, R.TOP_RATER_SQL),
+    "genre_ratings_by_age": (R.run_genre_ratings_by_age, R.GENRE_RATINGS_BY_AGE_SQL),
     "rating_monthly_trend": (R.run_monthly_ratings, R.MONTHLY_RATINGS_SQL),
 }
 ORDERED = {"sort_desc", "top_k", "top_rated_by_segment", "top_rated_overall"}

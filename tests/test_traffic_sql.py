@@ -15,6 +15,8 @@ CASES = {
     "parse_long": (T.run_parse_long, T.STRICT_UPLOAD_SQL),
     "format_traffic": (T.run_format_traffic, T.TRAFFIC_REPORT_SQL),
     "sort_by_key": (T.run_sort_by_key, T.TOTALS_IN_PHONE_ORDER_SQL),
+    "traffic_domain_totals": (T.run_domain_totals, T.DOMAIN_TOTALS_SQL),
+    "traffic_sessions": (T.run_sessions, T.SESSIONS_SQL),
     "traffic_top_phones": (T.run_traffic_top_phones, T.TOP_PHONES_SQL),
     "arithmetic": (T.run_phone_measures, T.PHONE_MEASURES_SQL),
     "traffic_hourly_windows": (T.run_hourly_windows, T.HOURLY_WINDOWS_SQL),
