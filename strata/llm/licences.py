@@ -23,7 +23,7 @@ def _lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}\\n]+", " ")
     for one, other in SPELLINGS:
         plain = F.replace(plain, F.lit(one), F.lit(other))
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(x))
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(_COPYRIGHT))
 
 
