@@ -52,9 +52,10 @@ def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
     size_a, size_b = (a * a).sum(axis=1), (b * b).sum(axis=1)
     if np.sqrt(size_a.max() * size_b.max()) >= EXACT:
         a, b = (np.stack(x["vector"]).astype(object) for x in (queries, rows))
+    far_b = np.ascontiguousarray(far_b.T)
     ids, found = rows["vec_id"].to_numpy(), []
     for i, me in enumerate(queries["vec_id"]):
-        apart = np.abs(far_b - far_a[i]).max(axis=1)
+        apart = np.abs(far_b - far_a[i][:, None]).max(axis=0)
         # The slack covers the rounding of the distances.
         caps = (size_a[i] + size_b - apart * apart) / 2 + 1e-9 * (size_a[i] + size_b) + 1e-6
         caps[ids == me] = -np.inf
@@ -66,11 +67,12 @@ def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
         caps[first] = -np.inf
         rest = np.flatnonzero((caps >= worst) & np.isfinite(caps))
         places = np.concatenate([first[best], rest])
-        scores = np.concatenate([scores[best], b[rest] @ a[i]])
+        # Picking out many rows takes longer than multiplying the whole block.
+        others = (b @ a[i])[rest] if 8 * len(rest) > len(b) else b[rest] @ a[i]
+        scores = np.concatenate([scores[best], others])
         best = _best(scores, ids[places], k)
-        found.append(pd.DataFrame({"query_id": me, "vec_id": ids[places[best]],
-                                   "score": scores[best].astype(np.int64)}))
-    return pd.concat(found)
+        found.append((np.full(len(best), me), ids[places[best]], scores[best].astype(np.int64)))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
