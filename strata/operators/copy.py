@@ -6,9 +6,9 @@ any depth. ``copy_tree`` creates the folders, then copies files in parallel task
 
 - a file is streamed in chunks to a staging name outside the target and then moved into place,
   so a task that dies leaves no partial file in the target;
-- nothing is overwritten: an identical existing file is ``skipped`` (which also makes task
-  retries and restarts safe), a different one ``failed``, and so is a file that can't be read or
-  written; with ``ignore_failures=False`` a failed file fails the job;
+- an identical existing file is ``skipped`` (which also makes task retries and restarts safe). A
+  different one is ``failed`` and stays as it is, or with ``replace`` is ``replaced`` whole. A file
+  that can't be read or written is ``failed``; with ``ignore_failures=False`` that fails the job;
 - at most ``max_concurrency`` files are copied at once: the files are dealt into that many
   partitions, each copied by one task, one file after another;
 - the report is written once to a Parquet table and read back, so using the result never copies
@@ -91,6 +91,10 @@ def _copy_entry(row: dict, src_fs, src: str, dst_fs, dst: str, tmp: str) -> tupl
         return ("exists" if pre else "created"), 0, None
     if pre is True:
         return "failed", 0, "a folder is in the way of the file"
+    if row["differs"]:
+        return "replaced", _copy_file(src_fs, src, dst_fs, dst, tmp), None
+    if row["differs"] is False:
+        return "skipped", 0, None
     info = dst_fs.get_file_info(dst)
     if pre is None and info.type == pafs.FileType.NotFound:
         return "copied", _copy_file(src_fs, src, dst_fs, dst, tmp), None
@@ -125,6 +129,33 @@ def _copy_task(source_base: str, target_base: str, staging: str, ignore_failures
     return run
 
 
+def _compared(files: DataFrame, source_base: str, target_base: str) -> DataFrame:
+    """``(dst, differs)``: whether existing target files hold other bytes than their sources.
+
+    Found out before anything is replaced, so that a task run again still reports what happened. Null
+    for a file that can't be read.
+    """
+    def run(batches):
+        (src_fs, src_root), (dst_fs, dst_root) = filesystem(source_base), filesystem(target_base)
+        for batch in batches:
+            differs = []
+            for row in batch.to_pylist():
+                src, dst = join_path(src_root, row["src"]), join_path(dst_root, row["dst"])
+                try:
+                    differs.append(src_fs.get_file_info(src).size != dst_fs.get_file_info(dst).size
+                                   or not _same_bytes(src_fs, src, dst_fs, dst))
+                except OSError:
+                    differs.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column("dst"), pa.array(differs, pa.bool_())],
+                                             ["dst", "differs"])
+
+    spark = files.sparkSession
+    path, schema = scratch_path(spark, "compared"), "dst string, differs boolean"
+    (files.select("src", "dst").repartition(spark.sparkContext.defaultParallelism)
+     .mapInArrow(run, schema).write.parquet(path))
+    return spark.read.schema(schema).parquet(path)
+
+
 def _existing(spark: SparkSession, target_base: str, top: str) -> DataFrame:
     """``(dst, pre)`` for what the target holds below ``top`` now: ``pre`` is True for a folder.
 
@@ -155,11 +186,12 @@ def _inside(inner: str, outer: str) -> bool:
 
 def copy_tree(spark: SparkSession, plan: DataFrame, source_base: str, target_base: str,
               report: str | None = None, ignore_failures: bool = False,
-              max_concurrency: int = 3) -> DataFrame:
+              max_concurrency: int = 3, replace: bool = False) -> DataFrame:
     """Copy the planned entries from ``source_base`` to ``target_base`` and return the report.
 
     ``source_base`` is the folder holding the copied folder (plan paths start with its name);
-    ``target_base`` is the target folder. The report table is written once to ``report``.
+    ``target_base`` is the target folder. The report table is written once to ``report``. With
+    ``replace`` files that differ from their source are replaced, which brings an older copy up to date.
     """
     if max_concurrency < 1:
         raise ValueError("max_concurrency must be at least 1")
@@ -173,6 +205,11 @@ def copy_tree(spark: SparkSession, plan: DataFrame, source_base: str, target_bas
     fs, tb = filesystem(target_base)
     fs.create_dir(tb, recursive=True)
     plan = plan.join(_existing(spark, target_base, top), "dst", "left")
+    if replace:
+        both_files = plan.where(~F.col("is_dir") & ~F.col("pre"))
+        plan = plan.join(_compared(both_files, source_base, target_base), "dst", "left")
+    else:
+        plan = plan.withColumn("differs", F.lit(None).cast("boolean"))
     parent, name = tb.rstrip("/").rsplit("/", 1) if "/" in tb.rstrip("/") else ("", tb)
     staging_path = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
     fs.create_dir(staging_path, recursive=True)

@@ -332,10 +332,10 @@ def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the same answers in plain SQL ---------------------------------------------------------------
 # DuckDB statements over the tables registered as views under their own names; the tests compare
-# each job with its statement. ``_PARSED_LINES`` states the parse rule once: one U+FEFF and one
+# each job with its statement. ``PARSED_LINES`` states the parse rule once: one U+FEFF and one
 # trailing CR dropped, split on tab, trailing empty fields dropped, measures strict integers.
 
-_PARSED_LINES = r"""
+PARSED_LINES = r"""
 WITH c AS (
   SELECT log_file, line_no, value,
          regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS v
@@ -361,56 +361,56 @@ totals AS (
   FROM good GROUP BY phone)
 """
 
-PHONE_TOTALS_SQL = _PARSED_LINES + "SELECT phone, up, down, total FROM totals"
+PHONE_TOTALS_SQL = PARSED_LINES + "SELECT phone, up, down, total FROM totals"
 
-PARSED_GOOD_LINES_SQL = _PARSED_LINES + "SELECT log_file, line_no, phone, up, down FROM good"
+PARSED_GOOD_LINES_SQL = PARSED_LINES + "SELECT log_file, line_no, phone, up, down FROM good"
 
-UNPARSABLE_LINES_SQL = _PARSED_LINES + """
+UNPARSABLE_LINES_SQL = PARSED_LINES + """
 SELECT log_file, line_no, value,
        CASE WHEN value = '' THEN 'empty line' WHEN n < 3 THEN 'too few fields'
             WHEN up IS NULL THEN 'up is not a strict integer'
             ELSE 'down is not a strict integer' END AS reason
 FROM parsed WHERE up IS NULL OR down IS NULL"""
 
-TOTALS_BY_STATUS_SQL = _PARSED_LINES + """
+TOTALS_BY_STATUS_SQL = PARSED_LINES + """
 SELECT status, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, count(*) AS lines
 FROM good GROUP BY status"""
 
-LINE_FIELDS_SQL = _PARSED_LINES + """
+LINE_FIELDS_SQL = PARSED_LINES + """
 SELECT log_file, line_no, fields, CAST(len(fields) AS INTEGER) AS n_fields FROM f"""
 
-FIELDS_BY_POSITION_SQL = _PARSED_LINES + """
+FIELDS_BY_POSITION_SQL = PARSED_LINES + """
 SELECT log_file, line_no, fields[2] AS second,
        CASE WHEN len(fields) >= 3 THEN fields[-3] END AS third_last,
        CASE WHEN len(fields) >= 2 THEN fields[-2] END AS second_last
 FROM f"""
 
-STRICT_UPLOAD_SQL = _PARSED_LINES + "SELECT log_file, line_no, up_text, up FROM parsed"
+STRICT_UPLOAD_SQL = PARSED_LINES + "SELECT log_file, line_no, up_text, up FROM parsed"
 
-TRAFFIC_REPORT_SQL = _PARSED_LINES + """
+TRAFFIC_REPORT_SQL = PARSED_LINES + """
 SELECT phone, 'PhoneTraffic{up=' || up || ', down=' || down || ', sum=' || total || '}' AS report
 FROM totals"""
 
-TOTALS_IN_PHONE_ORDER_SQL = _PARSED_LINES + "SELECT phone, total FROM totals ORDER BY phone"
+TOTALS_IN_PHONE_ORDER_SQL = PARSED_LINES + "SELECT phone, total FROM totals ORDER BY phone"
 
-TOP_PHONES_SQL = _PARSED_LINES + """
+TOP_PHONES_SQL = PARSED_LINES + """
 SELECT CAST(row_number() OVER (ORDER BY total DESC, phone) AS INTEGER) AS rank,
        phone, up, down, total
 FROM totals ORDER BY total DESC, phone LIMIT 10"""
 
-PHONE_MEASURES_SQL = _PARSED_LINES + """
+PHONE_MEASURES_SQL = PARSED_LINES + """
 SELECT phone, lines, total,
        CASE WHEN total <> 0 THEN CAST(down AS DOUBLE) / total END AS down_share,
        CAST(total AS DOUBLE) / lines AS avg_bytes,
        CAST(total % 1024 AS BIGINT) AS remainder
 FROM totals"""
 
-DOMAIN_TOTALS_SQL = _PARSED_LINES + r"""
+DOMAIN_TOTALS_SQL = PARSED_LINES + r"""
 SELECT CASE WHEN n >= 10 THEN fields[5] ELSE '' END AS domain, CAST(sum(up) AS BIGINT) AS up,
        CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
 FROM good GROUP BY 1"""
 
-SESSIONS_SQL = _PARSED_LINES + r"""
+SESSIONS_SQL = PARSED_LINES + r"""
 , timed AS (
   SELECT phone, up, down, CAST(trim(fields[1]) AS BIGINT) AS ms FROM good
   WHERE regexp_full_match(trim(fields[1]), '[0-9]+') AND TRY_CAST(trim(fields[1]) AS HUGEINT) < 253402300800000),
@@ -423,7 +423,7 @@ SELECT phone, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(ma
        count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down
 FROM numbered GROUP BY phone, session"""
 
-HOURLY_WINDOWS_SQL = _PARSED_LINES + r"""
+HOURLY_WINDOWS_SQL = PARSED_LINES + r"""
 , timed AS (
   SELECT *, trim(fields[1]) AS ts FROM good)
 SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(CAST(ts AS BIGINT) * 1000)) AS window_start,
@@ -436,10 +436,10 @@ SELECT word, count(*) AS total
 FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM traffic_lines)
 GROUP BY word"""
 
-TOTALS_TEXT_LINES_SQL = _PARSED_LINES + """
+TOTALS_TEXT_LINES_SQL = PARSED_LINES + """
 SELECT phone || chr(9) || up || chr(9) || down || chr(9) || total AS line FROM totals"""
 
-STATUS_MIX_SQL = _PARSED_LINES + """
+STATUS_MIX_SQL = PARSED_LINES + """
 SELECT phone, status, count(*) AS lines,
        count(*) / sum(count(*)) OVER (PARTITION BY phone) AS share
 FROM good GROUP BY phone, status"""

@@ -13,6 +13,8 @@ from strata.functions.text import clean_line
 from strata.sources.text import read_lines
 
 RATING_SCHEMA = "userid string, movieid string, rate tinyint, times string"
+MOVIE_SCHEMA = "movieid string, moviename string, movietype string"
+VIEWER_SCHEMA = "userid string, sex string, age string, occupation string, zipcode string"
 
 # Declared widths of the rating star's text columns (characters, counted as code points).
 RATING_WIDTHS = {"userid": 8, "movieid": 8, "times": 32}
@@ -52,9 +54,10 @@ def parse_delimited(lines: DataFrame, schema, sep: str = "::", value: str = "val
     return lines.where(v != "").select(*keep, *cols)
 
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = "::") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = "::",
+                   encoding: str = "UTF-8") -> DataFrame:
     """Read every file below ``path`` as ``sep``-delimited typed rows (see ``parse_delimited``)."""
-    return parse_delimited(read_lines(spark, path), schema, sep)
+    return parse_delimited(read_lines(spark, path, only_lf=True, encoding=encoding), schema, sep)
 
 
 def conform(df: DataFrame, widths: dict[str, int]) -> DataFrame:

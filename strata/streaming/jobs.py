@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.rows import rows_where
 from strata.plans import feed, text, traffic
+from strata.session import path_exists
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -35,9 +37,44 @@ def _start(stream: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame
     return writer.start()
 
 
+def _compacted(path: str) -> str:
+    return f"{path.rstrip('/')}-compacted"
+
+
+def _batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Outputs of the batches numbered below ``before`` (None: of all), compacted ones as their sums."""
+    batches = spark.read.parquet(path)
+    if before is not None:
+        batches = batches.where(F.col("batch_id") < before)
+    if not path_exists(spark, f"{_compacted(path)}/finished"):
+        return batches.drop("batch_id")
+    last = spark.read.parquet(f"{_compacted(path)}/finished").orderBy(F.desc("before")).first()
+    return (batches.where(F.col("batch_id") >= last["before"]).drop("batch_id")
+            .unionByName(spark.read.parquet(last["sums"])))
+
+
 def latest_partials(spark: SparkSession, path: str) -> DataFrame:
-    """All per-batch outputs below ``path`` (the ``batch_id`` column dropped)."""
-    return spark.read.parquet(path).drop("batch_id")
+    """All outputs below ``path``, those of compacted batches as their sums."""
+    return _batches(spark, path)
+
+
+def _summed(partials: DataFrame, *keys: str) -> DataFrame:
+    """Partial aggregates added up: every column but the keys is a sum."""
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in partials.columns if c not in keys])
+
+
+def compact(spark: SparkSession, path: str, *keys: str) -> None:
+    """Add up the finished batches of partial aggregates below ``path``, so that reading stays fast.
+
+    ``keys`` are the columns that name a group, such as ``phone``. The newest batch stays apart,
+    since a restarted stream may write it again. The sums count only once they are written whole,
+    so a compaction that breaks off changes nothing. Batch folders are left in place, unread.
+    """
+    newest = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    sums = f"{_compacted(path)}/sums-{uuid.uuid4().hex}"
+    _summed(_batches(spark, path, before=newest), *keys).write.parquet(sums)
+    spark.range(1).select(F.lit(newest).cast("long").alias("before"), F.lit(sums).alias("sums")).write.mode(
+        "append").parquet(f"{_compacted(path)}/finished")
 
 
 # --- traffic ----------------------------------------------------------------------------------
@@ -53,9 +90,7 @@ def traffic_totals_stream(lines: DataFrame, partials: str, quarantine: str, chec
 
 def running_traffic_totals(spark: SparkSession, partials: str) -> DataFrame:
     """Current per-phone totals: the sum of all batches' partial totals."""
-    return (latest_partials(spark, partials).groupBy("phone")
-            .agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
-            .withColumn("total", F.col("up") + F.col("down")))
+    return _summed(latest_partials(spark, partials), "phone").withColumn("total", F.col("up") + F.col("down"))
 
 
 def hourly_windows_stream(lines: DataFrame, partials: str, checkpoint: str,
@@ -69,8 +104,7 @@ def hourly_windows_stream(lines: DataFrame, partials: str, checkpoint: str,
 
 def running_hourly_windows(spark: SparkSession, partials: str) -> DataFrame:
     """Current per-phone, per-hour lines and bytes."""
-    return latest_partials(spark, partials).groupBy("window_start", "phone").agg(
-        F.sum("lines").alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return _summed(latest_partials(spark, partials), "window_start", "phone")
 
 
 # --- words ------------------------------------------------------------------------------------
@@ -83,7 +117,7 @@ def word_count_stream(docs: DataFrame, partials: str, checkpoint: str, text_col:
 
 def running_word_counts(spark: SparkSession, partials: str) -> DataFrame:
     """Current word counts: the sum of all batches' partial counts."""
-    return latest_partials(spark, partials).groupBy("word").agg(F.sum("total").alias("total"))
+    return _summed(latest_partials(spark, partials), "word")
 
 
 # --- rating feed ------------------------------------------------------------------------------
