@@ -4,6 +4,9 @@ Every source gets a target number of words. Its documents are lined up, each add
 number of copies to a running sum, one random offset is added to all sums, and a document is taken
 once for each whole number that its stretch of the sum crosses. The copies then follow the target
 as closely as whole documents allow.
+
+A single document that holds a good part of its source would throw the total off by chance. So the
+few longest documents expect a whole number of copies, and the others make up for the difference.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from strata.session import read_table
 WEIGHTS = (5, 2, 1)
 # Words of the mix as a share of all words, and the most that a source may be repeated.
 SHARE, MOST = 1.5, 2.0
+# A document with more than one in so many of its source's words is a long one.
+LONG = 100
 
 
 def word_count(text: str) -> Column:
@@ -56,13 +61,38 @@ def source_targets(sources: DataFrame, weights: tuple = WEIGHTS, share: float =
         F.least("limit", F.coalesce(F.col("common") * F.col("weight"), F.col("limit"))).alias("target"))
 
 
+def _long_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(source, long, words, taken)``: copies of each source's long documents, from the longest on.
+
+    Each gets its source's rate rounded up or down, whichever brings the words taken so far nearer to
+    what they should be. A source has fewer than ``LONG`` such documents. ``words`` is their size.
+    """
+    sizes = (sized.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
+             .where(F.col("size") * LONG > F.col("source_size"))
+             .groupBy("t.source", (F.col("target") / F.col("source_size")).alias("rate"))
+             .agg(F.sort_array(F.collect_list("size"), asc=False).alias("sizes"), F.sum("size").alias("words")))
+    rate = F.col("rate")
+
+    def step(seen: Column, size: Column) -> Column:
+        due = seen["due"] + rate * size
+        n = F.least(F.ceil(rate), F.greatest(F.floor(rate), F.round(due / size).cast("long")))
+        return F.struct((due - n * size).alias("due"), F.concat(seen["long"], F.array(n)).alias("long"),
+                        (seen["taken"] + n * size).alias("taken"))
+
+    nothing = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<bigint>").alias("long"),
+                       F.lit(0).cast("long").alias("taken"))
+    return sizes.withColumn("done", F.aggregate("sizes", nothing, step)).select(
+        "source", "done.long", "words", "done.taken")
+
+
 def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: float = MOST,
            seed: int = 42, doc_id: str = "doc_id", text: str = "text",
            source: str = "source") -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies)`` for each document of ``docs``.
 
     Documents of a source are lined up from the longest to the shortest, so that a document taken
-    once too often is made up for by one of nearly the same length. Rows that share id and source
+    once too often is made up for by one of nearly the same length. The few that hold over a
+    hundredth of their source each get a whole number of copies that does not depend on ``seed``. Rows that share id and source
     are parts of one document and are taken together. A null text has no words, null sources form
     one source, and null ids one document in each source.
 
@@ -81,18 +111,26 @@ def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("source", "part",
                           (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("shift"))
-    targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")),
-                             weights, share, most)
-    plan = starts.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select(
-        F.col("s.source").alias("of"), "part", "shift", "source_size", "target")
+    targets = stored(source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")),
+                                    weights, share, most), "targets")
+    rates = targets.join(_long_copies(lined, targets).withColumnRenamed("source", "of"),
+                         F.expr("source <=> of"), "left").select(
+        "source", "source_size", "target", F.coalesce("long", F.array().cast("array<bigint>")).alias("long"),
+        # What the long documents leave of the target is spread evenly over the others.
+        F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.coalesce(F.try_divide(
+            F.col("target") - F.coalesce("taken", F.lit(0)),
+            F.col("source_size") - F.coalesce("words", F.lit(0))), F.lit(0.0)))).alias("rate"))
+    plan = starts.alias("s").join(rates.alias("t"), F.expr("s.source <=> t.source")).select(
+        F.col("s.source").alias("of"), "part", "shift", "source_size", "target", "long", "rate")
     offset = random.Random(seed).random()
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    crossed = (F.floor(F.col("rate") * (F.col("rank") + 1) + offset)
-               - F.floor(F.col("rate") * F.col("rank") + offset))
+    # Whole expected copies shift the running sum by whole numbers, which changes no later crossing.
+    place = F.col("rank") - F.size("long")
+    crossed = (F.floor(F.col("rate") * (place + 1) + offset) - F.floor(F.col("rate") * place + offset))
     return (lined.withColumn("part", part).alias("d")
             .join(plan.alias("p"), F.expr("d.source <=> p.of AND d.part = p.part"))
-            .withColumn("rank", F.col("at") + F.col("shift")).withColumn("rate", rate)
-            .select("doc_id", "source", "size", "source_size", "target", crossed.alias("copies")))
+            .withColumn("rank", F.col("at") + F.col("shift"))
+            .select("doc_id", "source", "size", "source_size", "target",
+                    F.when(place < 0, F.get("long", F.col("rank").cast("int"))).otherwise(crossed).alias("copies")))
 
 
 def mix(docs: DataFrame, **how) -> DataFrame:
