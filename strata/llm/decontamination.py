@@ -54,38 +54,40 @@ def seeds_of(words: list[str], known: dict[str, int]) -> np.ndarray:
 def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     """Best local alignment: the share of the item's words it finds, and where it lies in the passage."""
     numbers: dict[str, int] = {}
-    a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in x]) for x in (item, passage))
+    a, b = (np.array([numbers.setdefault(w, len(numbers)) for w in x], np.int64) for x in (item, passage))
     if not len(a) or not len(b):
         return 0.0, 0, 0
-    steps = np.arange(len(b) + 1)
-    above, best, rows = np.zeros(len(b) + 1), (0.0, 0, 0), []
-    for i, w in enumerate(a):
-        row = np.maximum(above + GAP, 0)
-        row[1:] = np.maximum(row[1:], above[:-1] + np.where(b == w, MATCH, MISMATCH))
+    # A cell is one number, so that the better of two is the greater one and no earlier row is needed:
+    # the score in the upper bits, then the words found, then the place where the alignment starts.
+    start_bits = int(len(b)).bit_length()
+    found, point = 1 << start_bits, 1 << start_bits + int(len(a)).bit_length()
+    places = np.arange(len(b) + 1)
+    slope = GAP * point * places
+    cells, best = places, (0, 0)
+    for w in a:
+        row = cells + GAP * point
+        row[1:] = np.maximum(row[1:], cells[:-1] + np.where(b == w, MATCH * point + found, MISMATCH * point))
+        row = np.where(row < point, places, row)
         # words added to the passage: the best earlier cell, less a gap for each step
-        row = np.maximum.accumulate(row - GAP * steps) + GAP * steps
-        rows.append(row)
-        if row.max() > best[0]:
-            best = (row.max(), i, int(row.argmax()))
-        above = row
-    _, i, end = best
-    j, same = end, 0
-    while i >= 0 and j > 0 and rows[i][j] > 0:
-        before = rows[i - 1] if i else np.zeros(len(b) + 1)
-        if rows[i][j] == before[j - 1] + (MATCH if a[i] == b[j - 1] else MISMATCH):
-            same += a[i] == b[j - 1]
-            i, j = i - 1, j - 1
-        elif rows[i][j] == before[j] + GAP:
-            i -= 1
-        else:
-            j -= 1
-    return float(same / len(a)), j, end
-
-
-def _passages(rows: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
+        cells = np.maximum.accumulate(row - slope) + slope
+        cells = np.where(cells < point, places, cells)
+        end = int(cells.argmax())
+        if cells[end] >= point:
+            best = max(best, (int(cells[end]), end))
+    cell, end = best
+    return cell % point // found / len(a), cell % found, end
+
+
+def _reach_steps(words: np.ndarray) -> np.ndarray:
+    """How far items of so many words may extend around a seed, as steps of a fifth more each."""
+    # a quarter more than the item, for words added in between
+    return np.ceil(4 * np.log2(1.25 * words)).astype(np.uint8)
+
+
+def _passages(rows: DataFrame, table: np.ndarray) -> DataFrame:
     """``(doc_id, start, words, seeds)``: stretches of documents around possible seeds of any item.
 
-    ``reach`` is how far an item may extend on either side of a seed.
+    ``table`` has the reach of the longest item with a seed, by the seed's low bits; 0 for none.
     """
     shared = rows.sparkSession.sparkContext.broadcast(table)
     low = np.uint64((1 << FILTER_BITS) - 1)
@@ -97,11 +99,17 @@ def _passages(rows: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = words_of(text.as_py())
                 seeds = seeds_of(words, known)
-                at = np.flatnonzero(shared.value[seeds.view(np.uint64) & low])
-                for group in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1) if len(at) else []:
-                    start = max(0, int(group[0]) - reach)
-                    out.append((doc_id, start, words[start:int(group[-1]) + SEED_WORDS + reach],
-                                np.unique(seeds[group])))
+                steps = shared.value[seeds.view(np.uint64) & low]
+                at = np.flatnonzero(steps)
+                reach = np.exp2(steps[at] / 4).astype(np.int64)
+                starts, ends = np.maximum(at - reach, 0), at + SEED_WORDS + reach
+                # Stretches that overlap are one passage.
+                order = np.argsort(starts, kind="stable")
+                until = np.maximum.accumulate(ends[order])
+                cuts = np.flatnonzero(starts[order][1:] > until[:-1]) + 1
+                for group in np.split(order, cuts) if len(at) else []:
+                    start = int(starts[group[0]])
+                    out.append((doc_id, start, words[start:int(ends[group].max())], np.unique(seeds[at[group]])))
                 if len(known) > 2_000_000:
                     known.clear()
             columns = list(zip(*out)) or [[]] * 4
@@ -114,18 +122,16 @@ def _passages(rows: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
                                  "start int, words array<string>, seeds array<long>")
 
 
-def _item_seeds(items: DataFrame) -> DataFrame:
-    """``(item_id, words, place, seed)`` for every seed of every item; a shorter item has none."""
+def _item_words(items: DataFrame) -> DataFrame:
+    """``(item_id, item, seeds)``: the words of every item and its seeds in order; short ones have none."""
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for item_id, text in zip(batch["item_id"], batch["text"]):
-                words = words_of(text)
-                out += [(item_id, words, i, s) for i, s in enumerate(seeds_of(words, {}).tolist())]
-            yield pd.DataFrame(out, columns=["item_id", "words", "place", "seed"])
+            words = [words_of(text) for text in batch["text"]]
+            yield pd.DataFrame({"item_id": batch["item_id"], "item": words,
+                                "seeds": [seeds_of(w, {}) for w in words]})
 
     return items.mapInPandas(task, f"item_id {items.schema['item_id'].dataType.simpleString()}, "
-                                   "words array<string>, place int, seed long")
+                                   "item array<string>, seeds array<long>")
 
 
 def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
@@ -134,41 +140,43 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARI
 
     ``items`` has ``item_id`` and ``text``. ``start`` and ``end`` count the document's words. Items of
     fewer than five words and null texts are never found. Rows that share an id are one document,
-    and so are rows without an id.
+    and so are rows without an id; items that share an id are found if any of their texts is.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    seeds = stored(_item_seeds(items.select("item_id", "text").where("text IS NOT NULL")), "seeds")
-    longest = seeds.agg(F.max(F.size("words"))).first()[0] or 0
-    slots = (seeds.select(F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot"))
-             .distinct().toPandas()["slot"])
-    table = np.zeros(1 << FILTER_BITS, bool)
-    table[slots.to_numpy(np.int64)] = True
-    # a quarter more than the item, for words added in between
-    passages = stored(_passages(rows, table, longest + longest // 4), "passages")
+    named = stored(_item_words(items.select("item_id", "text").where("text IS NOT NULL"))
+                   .withColumn("key", F.xxhash64("item")), "items")
+    # Items of the same words are looked for once, whatever their ids.
+    known = named.groupBy("key").agg(F.first("item").alias("item"), F.first("seeds").alias("seeds"))
+    seeds = known.select("key", F.size("item").alias("length"), F.posexplode("seeds").alias("place", "seed"))
+    # At most one row for each slot of the table.
+    slots = (seeds.groupBy(F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot"))
+             .agg(F.max("length").alias("length")).toPandas())
+    table = np.zeros(1 << FILTER_BITS, np.uint8)
+    table[slots["slot"].to_numpy(np.int64)] = _reach_steps(slots["length"].to_numpy(np.float64))
+    passages = stored(_passages(rows, table), "passages")
     hits = passages.select("doc_id", "start", F.xxhash64("words").alias("passage"),
                            F.explode("seeds").alias("seed"))
     spread = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("spread"))
     ranked = seeds.join(spread, "seed", "left").fillna(0, ["spread"])
-    rarest = (ranked.groupBy("item_id", F.floor(F.col("place") / STRETCH).alias("stretch"))
+    rarest = (ranked.groupBy("key", F.floor(F.col("place") / STRETCH).alias("stretch"))
               .agg(F.min_by("seed", F.struct("spread", "place")).alias("seed")))
     # Equal passages are aligned once, however many documents hold them.
     texts = passages.groupBy(F.xxhash64("words").alias("passage")).agg(F.first("words").alias("found"))
-    pairs = hits.select("passage", "seed").distinct().join(rarest, "seed").select("passage", "item_id").distinct()
-    wanted = seeds.where("place = 0").select("item_id", F.col("words").alias("item")).dropDuplicates(["item_id"])
+    pairs = hits.select("passage", "seed").distinct().join(rarest, "seed").select("passage", "key").distinct()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             best = [align(list(i), list(p)) for i, p in zip(batch["item"], batch["found"])]
-            yield batch[["passage", "item_id"]].assign(**{
+            yield batch[["passage", "key"]].assign(**{
                 name: [b[i] for b in best] for i, name in enumerate(("score", "first", "last"))})
 
-    item_type = items.schema["item_id"].dataType.simpleString()
-    aligned = pairs.join(texts, "passage").join(wanted, "item_id").mapInPandas(
-        score, f"passage long, item_id {item_type}, score double, first int, last int")
+    aligned = pairs.join(texts, "passage").join(known.select("key", "item"), "key").mapInPandas(
+        score, "passage long, key long, score double, first int, last int")
     places = passages.select("doc_id", "start", F.xxhash64("words").alias("passage"))
     best = F.max(F.struct("score", -F.col("start"), (F.col("start") + F.col("first")).alias("start"),
                           (F.col("start") + F.col("last")).alias("end")))
     return (aligned.where(F.col("score") >= similarity).join(places, "passage")
+            .join(named.select("key", "item_id").distinct(), "key")
             .groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", *[F.col("best")[c].alias(c) for c in ("score", "start", "end")]))
 
