@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Bits of the table that tells quickly whether five words can belong to any item.
 FILTER_BITS = 24
+# Words whose hashes a task remembers.
+REMEMBERED = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -38,11 +40,16 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def seeds_of(words: list[str], known: dict[str, int]) -> np.ndarray:
-    """A hash for each ``SEED_WORDS`` words in a row; ``known`` remembers the hashes of words."""
-    for w in words:
-        if w not in known:
-            known[w] = xxhash.xxh64_intdigest(w)
+class WordHashes(dict):
+    """The hash of each word, remembered from its first use on."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def seeds_of(words: list[str], known: WordHashes) -> np.ndarray:
+    """A hash for each ``SEED_WORDS`` words in a row."""
     each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     n = max(0, len(each) - SEED_WORDS + 1)
     total = np.zeros(n, np.uint64)
@@ -93,7 +100,7 @@ def _passages(rows: DataFrame, table: np.ndarray) -> DataFrame:
     low = np.uint64((1 << FILTER_BITS) - 1)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        known = WordHashes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -110,7 +117,7 @@ def _passages(rows: DataFrame, table: np.ndarray) -> DataFrame:
                 for group in np.split(order, cuts) if len(at) else []:
                     start = int(starts[group[0]])
                     out.append((doc_id, start, words[start:int(ends[group].max())], np.unique(seeds[at[group]])))
-                if len(known) > 2_000_000:
+                if len(known) > REMEMBERED:
                     known.clear()
             columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
@@ -125,10 +132,11 @@ def _passages(rows: DataFrame, table: np.ndarray) -> DataFrame:
 def _item_words(items: DataFrame) -> DataFrame:
     """``(item_id, item, seeds)``: the words of every item and its seeds in order; short ones have none."""
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
             words = [words_of(text) for text in batch["text"]]
             yield pd.DataFrame({"item_id": batch["item_id"], "item": words,
-                                "seeds": [seeds_of(w, {}) for w in words]})
+                                "seeds": [seeds_of(w, known) for w in words]})
 
     return items.mapInPandas(task, f"item_id {items.schema['item_id'].dataType.simpleString()}, "
                                    "item array<string>, seeds array<long>")
