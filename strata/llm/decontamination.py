@@ -2,8 +2,8 @@
 
 Five words in a row that an item shares with a document are a seed. Around its seeds a passage is cut
 out of the document and aligned with the item word by word (Smith-Waterman), so that changed, missing
-and added words lower the score instead of hiding the copy. Seeds that are common in the corpus say
-little: each stretch of an item keeps only its rarest ones.
+and added words lower the score instead of hiding the copy. Every shared seed counts, as an edit may
+have broken any of the others.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from strata.llm.stored import stored
 from strata.session import read_table
 
 SEED_WORDS = 5
-# Of so many neighbouring seeds of an item at least the rarest is looked up.
-STRETCH = 2
 # Share of an item's words that the alignment must find again.
 SIMILARITY = 0.8
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -155,7 +153,7 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARI
                    .withColumn("key", F.xxhash64("item")), "items")
     # Items of the same words are looked for once, whatever their ids.
     known = named.groupBy("key").agg(F.first("item").alias("item"), F.first("seeds").alias("seeds"))
-    seeds = known.select("key", F.size("item").alias("length"), F.posexplode("seeds").alias("place", "seed"))
+    seeds = known.select("key", F.size("item").alias("length"), F.explode("seeds").alias("seed"))
     # At most one row for each slot of the table.
     slots = (seeds.groupBy(F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot"))
              .agg(F.max("length").alias("length")).toPandas())
@@ -164,16 +162,16 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARI
     passages = stored(_passages(rows, table), "passages")
     hits = passages.select("doc_id", "start", F.xxhash64("words").alias("passage"),
                            F.explode("seeds").alias("seed"))
-    spread = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("spread"))
-    ranked = seeds.join(spread, "seed", "left").fillna(0, ["spread"])
-    rarest = (ranked.groupBy("key", F.floor(F.col("place") / STRETCH).alias("stretch"))
-              .agg(F.min_by("seed", F.struct("spread", "place")).alias("seed")))
     # Equal passages are aligned once, however many documents hold them.
     texts = passages.groupBy(F.xxhash64("words").alias("passage")).agg(F.first("words").alias("found"))
-    pairs = hits.select("passage", "seed").distinct().join(rarest, "seed").select("passage", "key").distinct()
+    pairs = (hits.select("passage", "seed").distinct().join(seeds.select("key", "seed").distinct(), "seed")
+             .select("passage", "key").distinct())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            # An alignment finds no more of the item's words than the passage has at all.
+            batch = batch[np.array([sum(map(set(p).__contains__, i)) / len(i) >= similarity
+                                    for i, p in zip(batch["item"], batch["found"])], bool)]
             best = [align(list(i), list(p)) for i, p in zip(batch["item"], batch["found"])]
             yield batch[["passage", "key"]].assign(**{
                 name: [b[i] for b in best] for i, name in enumerate(("score", "first", "last"))})
