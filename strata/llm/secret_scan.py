@@ -2,7 +2,7 @@
 
 Three kinds are secrets on their own: a value assigned to a name such as ``password`` or ``token``,
 an access key id, and a long hexadecimal string. Weaker parts of a credential (a user or client
-name, a key-like string, a short password, a service address) appear in harmless text too. They are
+name, a key-like string, any other password, a service address) appear in harmless text too. They are
 reported only where the parts that complete them stand close by in the same text.
 """
 
@@ -22,13 +22,16 @@ SECRETS = [
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
+# What stands in a value, up to the next space or quote, and the plain values that "assign" finds in full.
+_VALUE = "[^\\x20\\x09-\\x0D\"']"
+_ASSIGNED = f"[A-Za-z0-9+/_.=-]{{12,}}+(?!{_VALUE})"
+_IS = "[\"']?\\x20*[:=]\\x20*[\"']?"
 # Parts of a credential that count only together.
 PARTS = [
     ("login", "(?i)\\b(?:user(?:_?name)?|login|client_?id|account|access_?key_?id)[\"']?\\x20*[:=]"
               "\\x20*[\"']?[A-Za-z0-9@_.-]{3,}"),
     ("key", "(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+])"
-            "|(?i)\\b(?:pass|pwd|password|passwd|secret)[\"']?\\x20*[:=]\\x20*[\"']?[^\\x20\\x09-\\x0D\"']{4,11}"
-            "(?![^\\x20\\x09-\\x0D\"'])"),
+            f"|(?i)\\b(?:(?:pass|pwd){_IS}|(?:password|passwd|secret){_IS}(?!{_ASSIGNED})){_VALUE}{{4,}}"),
     ("address", "\\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://"
                 "[^\\x20\\x09-\\x0D\"'<>]+"),
 ]
