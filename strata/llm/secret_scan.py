@@ -26,12 +26,13 @@ SECRETS = [
 _VALUE = "[^\\x20\\x09-\\x0D\"']"
 _ASSIGNED = f"[A-Za-z0-9+/_.=-]{{12,}}+(?!{_VALUE})"
 _IS = "[\"']?\\x20*[:=]\\x20*[\"']?"
+# Names may have a prefix, as in DB_USER, but no part of a longer word counts.
+_NAME = "(?i)(?<![A-Za-z0-9])"
 # Parts of a credential that count only together.
 PARTS = [
-    ("login", "(?i)\\b(?:user(?:_?name)?|login|client_?id|account|access_?key_?id)[\"']?\\x20*[:=]"
-              "\\x20*[\"']?[A-Za-z0-9@_.-]{3,}"),
+    ("login", f"{_NAME}(?:user(?:_?name)?|login|client_?id|account|access_?key_?id){_IS}[A-Za-z0-9@_.-]{{3,}}"),
     ("key", "(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+])"
-            f"|(?i)\\b(?:(?:pass|pwd){_IS}|(?:password|passwd|secret){_IS}(?!{_ASSIGNED})){_VALUE}{{4,}}"),
+            f"|{_NAME}(?:(?:pass|pwd){_IS}|(?:password|passwd|secret){_IS}(?!{_ASSIGNED})){_VALUE}{{4,}}"),
     ("address", "\\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://"
                 "[^\\x20\\x09-\\x0D\"'<>]+"),
 ]
