@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.licence_texts import KNOWN_TEXTS
+from strata.llm.licence_texts import KNOWN_DIGESTS, KNOWN_TEXTS
 from strata.session import read_table
 
 # Spellings that are made equal wherever they occur, on both sides of the comparison.
 SPELLINGS = [("licenc", "licens"), ("isation", "ization"), ("ise", "ize"), ("our", "or")]
-_COPYRIGHT = "^(copyright|c \\p{N}{4}|all rights reserved$)"
+# A line that goes on with one of these words is part of a wrapped sentence, not a copyright line.
+_COPYRIGHT = ("^(copyright(?! (notice|holder|owner|license|law|interest|statement|disclaimer|permission|treatie|"
+              "and|or|on|to|in|is|of)s?\\b)|c \\p{N}{4}|all rights reserved$)")
 
 
 def _lines(text: Column) -> Column:
@@ -31,12 +33,15 @@ def _digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """``(licence, digest)`` of known ``(licence, text)`` pairs."""
-    rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text"))
-                     for name, text in texts])
-    return (spark.range(1).select(F.inline(rows))
-            .select("licence", _digest(F.array_join(_lines(F.col("text")), " ")).alias("digest")).distinct())
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN_TEXTS,
+                   digests: list[tuple[str, str]] = KNOWN_DIGESTS) -> DataFrame:
+    """``(licence, digest)`` of known ``(licence, text)`` pairs, and of texts known by their digest."""
+    def table(pairs: list[tuple[str, str]], value: str) -> DataFrame:
+        return spark.range(1).select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("licence"), F.lit(x).alias(value)) for name, x in pairs])))
+
+    of_texts = table(texts, "text").select("licence", _digest(F.array_join(_lines(F.col("text")), " ")).alias("digest"))
+    return of_texts.union(table(digests, "digest")).distinct()
 
 
 def licence_notices(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id",
