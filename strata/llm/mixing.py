@@ -5,8 +5,8 @@ number of copies to a running sum, one random offset is added to all sums, and a
 once for each whole number that its stretch of the sum crosses. The copies then follow the target
 as closely as whole documents allow.
 
-A single document that holds a good part of its source would throw the total off by chance. So the
-few longest documents expect a whole number of copies, and the others make up for the difference.
+A document that holds a good part of its source may throw the total off, as it is taken wholly or
+not at all. So the documents after it expect more or fewer copies, to make up for the difference.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from strata.session import read_table
 WEIGHTS = (5, 2, 1)
 # Words of the mix as a share of all words, and the most that a source may be repeated.
 SHARE, MOST = 1.5, 2.0
-# A document with more than one in so many of its source's words is a long one.
+# The copies expected of the others change after each document with over one in so many of its source's words.
 LONG = 100
 
 
@@ -53,36 +53,44 @@ def source_targets(sources: DataFrame, weights: tuple = WEIGHTS, share: float =
         F.sum("source_size").over(everything) * F.lit(float(share))
         - F.coalesce(F.sum("limit").over(through), F.lit(0.0)))
         / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(through), F.lit(0))))
-    # The first source that the level of the rest leaves below its limit fixes the level for all.
-    level = F.min(F.struct(F.when(F.col("level") <= F.col("meets"), F.col("meets")).isNull(),
-                           "meets", "level")).over(everything)
-    return levels.withColumn("common", F.when(~level["col1"], level["level"])).select(
+    # The first source, in this order, that the level of the rest leaves below its limit fixes the level for all.
+    level = F.min(F.when(F.col("level") <= F.col("meets"), F.struct(
+        "meets", F.col("source").isNull(), "source", "level"))).over(everything)["level"]
+    return levels.withColumn("common", level).select(
         "source", "source_size",
         F.least("limit", F.coalesce(F.col("common") * F.col("weight"), F.col("limit"))).alias("target"))
 
 
-def _long_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """``(source, long, words, taken)``: copies of each source's long documents, from the longest on.
+def _crossed(start: Column, rate: Column, offset: float) -> Column:
+    """How many whole numbers a running sum passes that grows from ``start`` by ``rate``."""
+    return F.floor(start + rate + offset) - F.floor(start + offset)
 
-    Each gets its source's rate rounded up or down, whichever brings the words taken so far nearer to
-    what they should be. A source has fewer than ``LONG`` such documents. ``words`` is their size.
+
+def _long_copies(sized: DataFrame, targets: DataFrame, most: float, offset: float) -> DataFrame:
+    """``(source, long, left, rest, start)``: copies of each source's long documents, from the longest on.
+
+    Before each of them its expected copies are set anew: what is missing to the target, over the words
+    not yet decided on. ``left`` and ``rest`` are these two after the last one, and ``start`` is the
+    running sum there. A source has fewer than ``LONG`` such documents.
     """
     sizes = (sized.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
-             .where(F.col("size") * LONG > F.col("source_size"))
-             .groupBy("t.source", (F.col("target") / F.col("source_size")).alias("rate"))
-             .agg(F.sort_array(F.collect_list("size"), asc=False).alias("sizes"), F.sum("size").alias("words")))
-    rate = F.col("rate")
+             .where(F.col("size") * LONG > F.col("source_size")).groupBy("t.source", "target", "source_size")
+             .agg(F.sort_array(F.collect_list("size"), asc=False).alias("sizes")))
 
     def step(seen: Column, size: Column) -> Column:
-        due = seen["due"] + rate * size
-        n = F.least(F.ceil(rate), F.greatest(F.floor(rate), F.round(due / size).cast("long")))
-        return F.struct((due - n * size).alias("due"), F.concat(seen["long"], F.array(n)).alias("long"),
-                        (seen["taken"] + n * size).alias("taken"))
+        rate = _expected(seen["left"], seen["rest"], most)
+        n = _crossed(seen["start"], rate, offset)
+        return F.struct((seen["left"] - n * size).alias("left"), (seen["rest"] - size).alias("rest"),
+                        (seen["start"] + rate).alias("start"), F.concat(seen["long"], F.array(n)).alias("long"))
+
+    nothing = F.struct(F.col("target").alias("left"), F.col("source_size").alias("rest"), F.lit(0.0).alias("start"),
+                       F.array().cast("array<bigint>").alias("long"))
+    return sizes.withColumn("done", F.aggregate("sizes", nothing, step)).select("source", "done.*")
 
-    nothing = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<bigint>").alias("long"),
-                       F.lit(0).cast("long").alias("taken"))
-    return sizes.withColumn("done", F.aggregate("sizes", nothing, step)).select(
-        "source", "done.long", "words", "done.taken")
+
+def _expected(left: Column, rest: Column, most: float) -> Column:
+    """Copies expected of each document when ``left`` words are to come from ``rest`` words."""
+    return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.coalesce(F.try_divide(left, rest), F.lit(0.0))))
 
 
 def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: float = MOST,
@@ -91,8 +99,7 @@ def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most
     """``(doc_id, source, size, source_size, target, copies)`` for each document of ``docs``.
 
     Documents of a source are lined up from the longest to the shortest, so that a document taken
-    once too often is made up for by one of nearly the same length. The few that hold over a
-    hundredth of their source each get a whole number of copies that does not depend on ``seed``. Rows that share id and source
+    once too often is made up for by one of nearly the same length. Rows that share id and source
     are parts of one document and are taken together. A null text has no words, null sources form
     one source, and null ids one document in each source.
 
@@ -113,19 +120,16 @@ def copies(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most
                           (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("start")).alias("shift"))
     targets = stored(source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")),
                                     weights, share, most), "targets")
-    rates = targets.join(_long_copies(lined, targets).withColumnRenamed("source", "of"),
+    offset = random.Random(seed).random()
+    rates = targets.join(_long_copies(lined, targets, most, offset).withColumnRenamed("source", "of"),
                          F.expr("source <=> of"), "left").select(
         "source", "source_size", "target", F.coalesce("long", F.array().cast("array<bigint>")).alias("long"),
-        # What the long documents leave of the target is spread evenly over the others.
-        F.greatest(F.lit(0.0), F.least(F.lit(float(most)), F.coalesce(F.try_divide(
-            F.col("target") - F.coalesce("taken", F.lit(0)),
-            F.col("source_size") - F.coalesce("words", F.lit(0))), F.lit(0.0)))).alias("rate"))
+        F.coalesce("start", F.lit(0.0)).alias("start"),
+        _expected(F.coalesce("left", "target"), F.coalesce("rest", "source_size"), most).alias("rate"))
     plan = starts.alias("s").join(rates.alias("t"), F.expr("s.source <=> t.source")).select(
-        F.col("s.source").alias("of"), "part", "shift", "source_size", "target", "long", "rate")
-    offset = random.Random(seed).random()
-    # Whole expected copies shift the running sum by whole numbers, which changes no later crossing.
+        F.col("s.source").alias("of"), "part", "shift", "source_size", "target", "long", "start", "rate")
     place = F.col("rank") - F.size("long")
-    crossed = (F.floor(F.col("rate") * (place + 1) + offset) - F.floor(F.col("rate") * place + offset))
+    crossed = _crossed(F.col("start") + F.col("rate") * place, F.col("rate"), offset)
     return (lined.withColumn("part", part).alias("d")
             .join(plan.alias("p"), F.expr("d.source <=> p.of AND d.part = p.part"))
             .withColumn("rank", F.col("at") + F.col("shift"))
