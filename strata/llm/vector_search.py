@@ -1,6 +1,6 @@
 """Exact nearest vectors by inner product, with most pairs ruled out by a table of distances.
 
-A few vectors serve as pivots, and every vector's distance to each pivot is kept beside it. By the
+Some vectors serve as pivots, and every vector's distance to each pivot is kept beside it. By the
 triangle inequality two vectors are at least as far apart as their distances to any pivot differ,
 which caps their inner product. A query looks at its candidates in the order of these caps and
 stops where no cap reaches the worst score it already holds, so the result is exact.
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from strata.llm.stored import stored
 from strata.session import read_table
 
-PIVOTS = 16
+PIVOTS = 32
 # Vectors are compared in blocks of about so many queries and candidates.
 QUERY_ROWS, CANDIDATE_ROWS = 1024, 8192
-# Candidates evaluated first, those with the highest caps.
+# Candidates evaluated first, those with the highest caps; each further step takes twice as many.
 FIRST = 256
-# Whole numbers up to here are exact as 64-bit floats.
-EXACT = 2.0 ** 53
+# Whole numbers up to here are exact as floats.
+EXACT = {np.float32: 2.0 ** 24, np.float64: 2.0 ** 53}
+# Scores beyond a long count as its smallest or largest value.
+LONG = (-2 ** 63, 2 ** 63 - 1)
 
 
 def whole(vector: str, factor: int = 64) -> Column:
@@ -46,52 +48,57 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best candidates in ``rows`` for each query; both have vec_id, vector, far."""
-    a, b = (np.stack(x["vector"]).astype(np.float64) for x in (queries, rows))
-    far_a, far_b = (np.stack(x["far"]) for x in (queries, rows))
-    size_a, size_b = (a * a).sum(axis=1), (b * b).sum(axis=1)
-    if np.sqrt(size_a.max() * size_b.max()) >= EXACT:
-        a, b = (np.stack(x["vector"]).astype(object) for x in (queries, rows))
-    far_b = np.ascontiguousarray(far_b.T)
-    ids, found = rows["vec_id"].to_numpy(), []
-    for i, me in enumerate(queries["vec_id"]):
-        apart = np.abs(far_b - far_a[i][:, None]).max(axis=0)
-        # The slack covers the rounding of the distances.
-        caps = (size_a[i] + size_b - apart * apart) / 2 + 1e-9 * (size_a[i] + size_b) + 1e-6
-        caps[ids == me] = -np.inf
-        first = np.argpartition(-caps, FIRST)[:FIRST] if len(caps) > FIRST else np.arange(len(caps))
-        first = first[np.isfinite(caps[first])]
-        scores = b[first] @ a[i]
-        best = _best(scores, ids[first], k)
-        worst = scores[best[-1]] if len(best) == k else -np.inf
-        caps[first] = -np.inf
-        rest = np.flatnonzero((caps >= worst) & np.isfinite(caps))
-        places = np.concatenate([first[best], rest])
-        # Picking out many rows takes longer than multiplying the whole block.
-        others = (b @ a[i])[rest] if 8 * len(rest) > len(b) else b[rest] @ a[i]
-        scores = np.concatenate([scores[best], others])
-        best = _best(scores, ids[places], k)
-        found.append((np.full(len(best), me), ids[places[best]], scores[best].astype(np.int64)))
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+    """The ``k`` best candidates in ``rows`` for each query; both have row, vec_id, vector, far."""
+    a, b = (np.stack(x["vector"]) for x in (queries, rows))
+    size_a, size_b = ((x.astype(np.float64) ** 2).sum(axis=1) for x in (a, b))
+    # The smallest type that holds every product exactly.
+    most = np.sqrt(size_a.max() * size_b.max())
+    kind = next((t for t, limit in EXACT.items() if most < limit), object)
+    a, b = a.astype(kind), b.astype(kind)
+    far_a, far_b = (np.stack(x["far"]).astype(np.float32) for x in (queries, rows))
+    # The slack covers the rounding of the distances.
+    slack = 1e-6 * (np.float64(far_a.max()) + far_b.max()) ** 2 + 1e-6
+    far_b, half_b = np.ascontiguousarray(far_b.T), size_b / 2 + slack
+    ids, numbers, found = rows["vec_id"].to_numpy(), rows["row"].to_numpy(), []
+    for i, me in enumerate(queries["row"]):
+        apart = np.zeros(len(b), np.float32)
+        for mine, theirs in zip(far_a[i], far_b):
+            np.maximum(apart, np.abs(theirs - mine), out=apart)
+        caps = half_b + size_a[i] / 2 - apart.astype(np.float64) ** 2 / 2
+        left, best, scores, step = np.flatnonzero(numbers != me), np.empty(0, int), np.empty(0, kind), FIRST
+        while len(left):
+            # Those with the highest caps come next; then whatever cannot reach the worst held score goes.
+            split = np.argpartition(-caps[left], step) if len(left) > step else np.arange(len(left))
+            part, left = left[split[:step]], left[split[step:]]
+            new = b[part] @ a[i]
+            both = np.concatenate([scores, new if kind is not object else np.clip(new, *LONG)])
+            places = np.concatenate([best, part])
+            top = _best(both, ids[places], k)
+            best, scores, step = places[top], both[top], 2 * step
+            if len(best) == k and scores[-1] > LONG[0]:
+                left = left[caps[left] >= scores[-1]]
+        found.append((np.full(len(best), me), ids[best], scores.astype(np.int64)))
+    return pd.DataFrame(dict(zip(("query", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query its ``k`` best other vectors.
 
-    ``vectors`` has a long ``vec_id`` and ``vector``, an array of whole numbers of one length; the
-    score is the inner product, ties go to the smaller id. Rows that share a query's id are not its
-    candidates. Vectors of another length than most, and rows with a null id, take no part.
+    ``vectors`` has a long ``vec_id`` and ``vector``, an array of whole numbers; the score is the
+    inner product, ties go to the smaller id. Repeated rows count each: a copy of a query is a
+    candidate like any other, and has results of its own. Shorter vectors count as filled up with
+    zeros. Rows without an id or vector take no part.
 
     Queries and candidates are dealt into blocks, and every block of queries meets every block of
     candidates in a task of its own, which keeps ``k`` rows a query.
     """
     rows = vectors.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("asks")).where(
-        F.col("vec_id").isNotNull())
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    result = "query_id long, vec_id long, score long"
+        "vec_id IS NOT NULL AND vector IS NOT NULL")
+    length = rows.agg(F.max(F.size("vector"))).first()[0]
     if length is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows = rows.where(F.size("vector") == length["n"])
+    rows = rows.withColumn("vector", F.concat("vector", F.array_repeat(
+        F.lit(0).cast("long"), F.lit(length) - F.size("vector"))))
     pivots = np.array([r["vector"] for r in rows.select("vector").distinct().orderBy(
         F.xxhash64("vector")).limit(PIVOTS).collect()], dtype=np.float64)
 
@@ -102,24 +109,27 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
                 far = [np.sqrt(((x - p) ** 2).sum(axis=1)) for p in pivots]
                 yield batch.assign(far=list(np.stack(far, axis=1)))
 
-    table = stored(rows.mapInPandas(measure, "vec_id long, vector array<long>, asks boolean, far array<double>"),
-                   "pivots")
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "*")
+    table = stored(numbered.mapInPandas(
+        measure, "row long, vec_id long, vector array<long>, asks boolean, far array<double>"), "pivots")
     n = table.agg(F.count_if("asks").alias("asks"), F.count(F.lit(1)).alias("all")).first()
     across, down = -(-n["asks"] // QUERY_ROWS) or 1, -(-n["all"] // CANDIDATE_ROWS) or 1
-    deal = lambda blocks, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(blocks)).cast("int")
+    deal = lambda blocks, salt: F.pmod(F.xxhash64("row", F.lit(salt)), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     queries = table.where("asks").withColumn("x", deal(across, 1)).withColumn("y", every(down))
     others = table.withColumn("y", deal(down, 2)).withColumn("x", every(across))
 
     def search(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or rows.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+            return pd.DataFrame({"query": [], "vec_id": [], "score": []}, dtype=np.int64)
         return search_block(asking, rows, k)
 
-    found = queries.groupBy("x", "y").cogroup(others.groupBy("x", "y")).applyInPandas(search, result)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    found = queries.groupBy("x", "y").cogroup(others.groupBy("x", "y")).applyInPandas(
+        search, "query long, vec_id long, score long")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ids = table.where("asks").select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"))
+    return best.join(ids, "query").select("query_id", "rank", "vec_id", "score")
 
 
 def run_vector_search(spark: SparkSession, root: str) -> DataFrame:

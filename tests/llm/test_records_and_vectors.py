@@ -30,23 +30,36 @@ def test_derived_records_keep_their_source(spark):
     assert warc.derived_records(df.limit(0)).count() == 0
 
 
+def plain_search(rows, is_query, k):
+    """Every query against every other row, in whole numbers of any size; a shorter vector ends in zeros."""
+    found = []
+    for i, (query_id, a, *_) in enumerate(rows):
+        if query_id is not None and is_query(query_id):
+            scores = sorted((-max(-2 ** 63, min(2 ** 63 - 1, sum(x * y for x, y in zip(a, b)))), vec_id)
+                            for j, (vec_id, b, *_) in enumerate(rows) if vec_id is not None and j != i)
+            found += [(query_id, rank + 1, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k])]
+    return sorted(found)
+
+
 def test_search_equals_all_products(spark):
     rng = np.random.default_rng(1)
     x = np.floor(rng.normal(0, 20, (1500, 12))).astype(int)
     x[100:140] = x[7]  # ties
     rows = [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(None, x[0].tolist(), 0), (5000, [1], 0)]
+    rows += [(50, x[50].tolist(), 0), (50, [3, 4], 0)]  # a repeated query and another row of the same id
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>, far int")
     got = vector_search.top_inner_products(df, F.col("vec_id") % 50 == 0, 20)
-    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in got.collect()}
-    want = {}
-    for q in range(0, 1500, 50):
-        scores = x @ x[q]
-        order = [i for i in np.lexsort((np.arange(1500), -scores)) if i != q][:20]
-        want |= {(q, k + 1): (i, scores[i]) for k, i in enumerate(order)}
-    assert found == want
+    assert sorted(map(tuple, got.collect())) == plain_search(rows, lambda i: i % 50 == 0, 20)
     assert vector_search.top_inner_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_of_very_large_vectors(spark):
+    rows = [(0, [2 ** 62, 1], ""), (1, [2 ** 62, 2], ""), (2, [-2 ** 62, 0], ""), (3, [-2 ** 61, 0], ""), (4, [1, 1], ""), (5, [0, 0], "")]
+    got = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>, row string"),
+                                           F.col("vec_id") < 5, 4)
+    assert sorted(map(tuple, got.collect())) == plain_search(rows, lambda i: i < 5, 4)
+
+
 def test_unusable_vectors(spark):
     rows = [(1, [0.5, -0.01]), (2, [1.0, None]), (3, [float("nan")]), (4, [float("inf")]), (5, None), (6, [])]
     df = spark.createDataFrame(rows, "vec_id long, e array<float>").where(vector_search.usable("e"))
