@@ -18,8 +18,9 @@ from strata.llm.stored import stored
 from strata.llm.vector_search import usable, whole
 from strata.session import read_table
 
-# Centres are fitted to at most so many rows, one for every so many rows up to the highest number.
-SAMPLE, CLUSTER_ROWS, CLUSTERS = 8192, 4096, 256
+# Centres are fitted to at most so many rows, one for every so many anchors up to the highest number.
+# Rows are sent once to each cluster that needs them, so more clusters rule out more but send more.
+SAMPLE, CLUSTER_ANCHORS, CLUSTERS = 8192, 512, 256
 # A task compares about so many anchors with so many candidates, and takes so many at a time from the list.
 ANCHORS, CANDIDATES, STEP = 2048, 16_384, 1024
 # Scores beyond a long count as its smallest or largest value.
@@ -115,12 +116,12 @@ class _Clusters:
 
     def __init__(self, rows: DataFrame):
         """``rows`` has vec_id, label, vector (whole numbers) and asks."""
-        length, n = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count(F.lit(1))).first()
+        length, n = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count_if("asks")).first()
         even = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(length) - F.size("vector")))
         rows = rows.withColumn("vector", even)
         sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(SAMPLE).toPandas()["vector"]
         self.centres = centres = centres_of(np.array(sample.to_list(), np.float64).reshape(len(sample), length),
-                                            min(CLUSTERS, 1 + n // CLUSTER_ROWS))
+                                            min(CLUSTERS, 1 + n // CLUSTER_ANCHORS))
 
         def deal(batches):
             for batch in filter(len, batches):

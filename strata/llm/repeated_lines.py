@@ -15,6 +15,8 @@ from strata.llm.stored import stored
 from strata.operators.rows import rows_where
 from strata.session import read_table
 
+# A line is common if over one in so many lines is a copy of it.
+COMMON = 1000
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
@@ -33,8 +35,8 @@ def _repeats(docs: DataFrame, least_documents: int, least_chars: int) -> DataFra
 
     Lines are compared by two independent 64-bit hashes. The documents of a line are counted in two
     steps, first for each line and document, so a line that stands in a third of all documents is
-    spread over all tasks. The join back has one row a line on one side and is split by adaptive
-    execution where a line is that frequent.
+    spread over all tasks. Such lines are then looked up where they are: of lines that make up over
+    one in ``COMMON`` of all there are fewer than ``COMMON``, so every task gets their list.
     """
     lines = docs.select("doc_id", "hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     keys = stored(rows_where(
@@ -43,9 +45,13 @@ def _repeats(docs: DataFrame, least_documents: int, least_chars: int) -> DataFra
         "lines")
     # Neither a distinct count nor a minimum sees the document without an id.
     documents = F.count_distinct("doc_id") + F.max(F.col("doc_id").isNull().cast("int"))
-    shared = (keys.groupBy("a", "b").agg(documents.alias("documents"), F.min("doc_id").alias("keeper"))
-              .where(F.col("documents") >= least_documents).select("a", "b", "keeper"))
-    return (keys.join(shared, ["a", "b"]).where("doc_id IS NULL OR doc_id > keeper")
+    shared = stored(keys.groupBy("a", "b").agg(documents.alias("documents"), F.min("doc_id").alias("keeper"))
+                    .where(F.col("documents") >= least_documents), "shared")
+    is_common = F.col("documents") * COMMON > keys.count()
+    common, others = (F.broadcast(shared.where(is_common)), shared.where(~is_common))
+    found = keys.join(common, ["a", "b"]).unionByName(
+        keys.join(common.select("a", "b"), ["a", "b"], "left_anti").join(others, ["a", "b"]))
+    return (found.where("doc_id IS NULL OR doc_id > keeper")
             .groupBy(F.col("doc_id").alias("loser"), F.col("hash").alias("lost_text"))
             .agg(F.collect_list("place").alias("places")))
 

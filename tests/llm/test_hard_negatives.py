@@ -40,7 +40,7 @@ def around(rng, n, centres, spread):
 
 @pytest.mark.parametrize("spread", [0.05, 1.0])
 def test_hard_negatives_equal_all_pairs(spark, monkeypatch, spread):
-    for name, value in {"CLUSTER_ROWS": 150, "ANCHORS": 40, "CANDIDATES": 150, "STEP": 16}.items():
+    for name, value in {"CLUSTER_ANCHORS": 30, "ANCHORS": 40, "CANDIDATES": 150, "STEP": 16}.items():
         monkeypatch.setattr(hard_negatives, name, value)
     rows = around(np.random.default_rng(4), 500, 6, spread)
     got = hard_negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0)

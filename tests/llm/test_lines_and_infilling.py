@@ -47,7 +47,8 @@ def made_up_documents():
 
 
 @pytest.mark.parametrize("documents, chars", [(2, 10), (4, 5)])
-def test_repeated_lines_equal_a_plain_count(spark, documents, chars):
+def test_repeated_lines_equal_a_plain_count(spark, monkeypatch, documents, chars):
+    monkeypatch.setattr(repeated_lines, "COMMON", 20)
     rows = made_up_documents()
     table = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
     got = repeated_lines.without_repeated_lines(table, documents, chars).collect()
