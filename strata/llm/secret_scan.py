@@ -16,11 +16,12 @@ from strata.session import read_table
 
 ASSIGN = ("(?i)(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?"
           "([A-Za-z0-9+/_.=-]+)")
-# kind, pattern, group that must be long enough, its least length
+# kind, pattern, group that must be long enough, its least length. Where a match is a whole run of
+# some characters, the pattern itself asks for the length, as most words hold short runs of a to f.
 SECRETS = [
     ("assign", ASSIGN, 2, 12),
-    ("access", "AKIA[A-Z0-9]+", 0, 18),
-    ("hex", "[0-9a-f]+", 0, 16),
+    ("access", "AKIA[A-Z0-9]{14,}+", 0, 18),
+    ("hex", "[0-9a-f]{16,}+", 0, 16),
 ]
 # What stands in a value, up to the next space or quote, and the plain values that "assign" finds in full.
 _VALUE = "[^\\x20\\x09-\\x0D\"']"
