@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Parts of a page that hold no text of its own, and tags that end a line.
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
 _BREAK = re.compile(r"<(?:br|/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre))\b[^>]*>",
                     re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html[^>]*\blang=[\"']?([A-Za-z-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref=[\"']?([^\"'\s>]+)", re.I)
+_TITLE_END = re.compile("</title", re.I)
+_LANGUAGE = re.compile(r"\blang=[\"']?([A-Za-z-]+)", re.I)
+_LINK = re.compile(r"\bhref=[\"']?([^\"'\s>]+)", re.I)
 _SPACES = re.compile(r"[^\S\n]+")
 
 FIELDS = ("warc_type string, record_id string, refers_to string, target_uri string, date string, "
@@ -39,19 +39,53 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _without_hidden(page: str) -> str:
+    """A page without its comments, scripts and the like; one that never ends hides nothing.
+
+    Each kind of end is looked for in vain at most once, so the time grows with the page's length.
+    """
+    shown, at, found, endless = [], 0, _HIDDEN.search(page), set()
+    while found:
+        kind, go_on = (found[1] or "").lower(), found.end()
+        if kind not in endless:
+            end = re.compile(f"</{kind}\\s*>" if kind else "-->", re.I).search(page, go_on)
+            if end:
+                shown.append(page[at:found.start()])
+                at = go_on = end.end()
+            else:
+                endless.add(kind)
+        found = _HIDDEN.search(page, go_on)
+    return " ".join([*shown, page[at:]])
+
+
+def _split_tags(page: str) -> tuple[str, str]:
+    """A page up to its last tag end, and the rest, which has no tags but may have many beginnings of some."""
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
 def plain_text(page: str) -> str:
     """The readable text of an HTML page, one line for each block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    tagged, rest = _split_tags(_without_hidden(page))
+    text = _TAG.sub("", _BREAK.sub("\n", tagged)) + rest
     lines = (_SPACES.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
 def page_facts(page: str, uri: str) -> str:
     """Title, language and outgoing links of a page as header-like lines."""
-    title, language = _TITLE.search(page), _LANGUAGE.search(page)
-    facts = [("title", " ".join(html.unescape(title[1]).split()) if title else ""),
-             ("language", language[1] if language else "")]
-    for link in dict.fromkeys(_LINK.findall(page)):
+    first, links = {}, {}
+    for tag in _TAG.finditer(_split_tags(page)[0]):
+        name = re.match(r"<(html|title|a)\b", tag[0], re.I)
+        if name and name[1].lower() == "a":
+            links |= dict.fromkeys(_LINK.findall(tag[0])[-1:])
+        elif name:
+            first.setdefault(name[1].lower(), tag)
+    title, language = "", _LANGUAGE.search(first["html"][0]) if "html" in first else None
+    if "title" in first and (end := _TITLE_END.search(page, first["title"].end())):
+        title = " ".join(html.unescape(page[first["title"].end():end.start()]).split())
+    facts = [("title", title), ("language", language[1] if language else "")]
+    for link in links:
         try:
             facts.append(("outlink", urljoin(uri, html.unescape(link))))
         except ValueError:  # an address that is no address, such as http://[

@@ -1,6 +1,9 @@
 """WARC derivatives, vector search and the whole pipeline on made-up rows."""
 
+import time
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -30,6 +33,20 @@ def test_derived_records_keep_their_source(spark):
     assert warc.derived_records(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("piece", ["<!--", "<script>", "<a ", "<a href=", "<title>", "<template>x", "<p", "<head><"])
+def test_broken_pages_take_time_in_proportion(piece):
+    def seconds(n):
+        start = time.process_time()
+        warc.plain_text(piece * n + ">"), warc.page_facts(piece * n + ">", "http://a.example/")
+        return time.process_time() - start
+
+    assert min(seconds(40_000) for _ in range(3)) < 1
+
+
+def test_what_never_ends_hides_nothing():
+    assert warc.plain_text("a<!-- b <p>c<script>d</SCRIPT >e<!-- f") == "a<!-- b\nc e<!-- f"
+
+
 def plain_search(rows, is_query, k):
     """Every query against every other row, in whole numbers of any size; a shorter vector ends in zeros."""
     found = []
