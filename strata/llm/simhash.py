@@ -8,7 +8,7 @@ Finding the links takes two levels. Two fingerprints within three bits agree on
 their bits, and on a whole quarter of the rest; so each fingerprint is dealt to the shards named by
 those equal parts, and no link crosses shards. Inside a shard a vantage-point tree splits the
 fingerprints by their distance to one of them, and the triangle inequality tells which ones near
-the boundary have to be looked at from both sides.
+the boundary can have a partner on the other side.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ CHUNK = 50_000
 # A shard with more fingerprints is cut into parts, and every two parts meet in a task of their own.
 SHARD_ROWS = 4096
 # Below this size the tree compares all fingerprints of a branch.
-LEAF = 256
+LEAF = 64
+# A branch is not split if over this share of its pairs would be left.
+GIVE_UP = 0.95
 
 
 def fingerprint(text: bytes | None, words_each: int = 3) -> int:
@@ -90,6 +92,11 @@ def shard_masks(max_bits: int = 3, width: int = 64) -> list[int]:
     return masks
 
 
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits fingerprints differ."""
+    return np.bitwise_count(a ^ b).astype(np.int16)
+
+
 def _reached(prints: np.ndarray, max_bits: int) -> np.ndarray:
     """For each of a few fingerprints the index of the first one it is linked with, step by step."""
     root = np.arange(len(prints))
@@ -98,7 +105,7 @@ def _reached(prints: np.ndarray, max_bits: int) -> np.ndarray:
         first, todo = left[0], [left[0]]
         left = left[1:]
         while todo and len(left):
-            near = np.bitwise_count(prints[left] ^ prints[todo.pop()]) <= max_bits
+            near = distances(prints[left], prints[todo.pop()]) <= max_bits
             root[left[near]] = first
             todo.extend(left[near])
             left = left[~near]
@@ -109,22 +116,43 @@ def near_links(prints: np.ndarray, max_bits: int = 3) -> list[tuple[np.ndarray,
     """Links that join all fingerprints (distinct uint64) that a chain of near pairs connects.
 
     A vantage-point tree: the first fingerprint of a branch is its vantage point, and the others are
-    split at their median distance to it. A pair within ``max_bits`` bits has distances that differ
-    by no more than that, so only fingerprints in a band below the median belong to both sides.
+    split at their median distance to it. The distances of a near pair differ by no more than
+    ``max_bits``. So of the pairs with one fingerprint on each side, only those from a band around the
+    median can be near; they are a branch of their own, which the next vantage point splits again.
+    A branch that no vantage point separates, such as very many near copies, is chained up as a whole.
     """
-    links, branches = [], [prints]
+    links, nothing = [], prints[:0]
+    # Pairs within a, or if there is a b, pairs between the two.
+    branches = [(prints, nothing)]
     while branches:
-        branch = branches.pop()
-        far = np.bitwise_count(branch ^ branch[0]).astype(np.int16)
-        middle = int(np.median(far))
-        inner, outer = branch[far <= middle], branch[far > middle - max_bits]
-        if len(branch) <= LEAF or max(len(inner), len(outer)) > 0.75 * len(branch):
-            root = _reached(branch, max_bits)
-            tied = root != np.arange(len(branch))
-            links.append((branch[tied], branch[root[tied]]))
+        a, b = branches.pop()
+        if len(a) < len(b):
+            a, b = b, a
+        if len(a) <= LEAF:
+            found = np.count_nonzero(distances(a[:, None], b if len(b) else a) <= max_bits)
+            if found == (0 if len(b) else len(a)):
+                continue
         else:
-            branches += [inner, outer]
-    return links
+            far = distances(a, a[0])
+            middle = min(int(np.median(far)), int(far.max()) - 1)
+            inner = far <= middle
+            if len(b):
+                far_b = distances(b, a[0])
+                split = [(a[inner], b[far_b <= middle + max_bits]), (a[~inner], b[far_b > middle - max_bits])]
+                left = sum(len(x) * len(y) for x, y in split) / (len(a) * len(b))
+                split = [(x, y) for x, y in split if len(y)]
+            else:
+                band = a[inner & (far > middle - max_bits)], a[~inner & (far <= middle + max_bits)]
+                left = 4 * len(band[0]) * len(band[1]) / len(a) ** 2
+                split = [(a[inner], b), (a[~inner], b)] + ([band] if len(band[0]) and len(band[1]) else [])
+            if left < GIVE_UP:
+                branches += split
+                continue
+        both = np.concatenate([a, b])
+        root = _reached(both, max_bits)
+        tied = root != np.arange(len(both))
+        links.append((both[tied], both[root[tied]]))
+    return links or [(nothing, nothing)]
 
 
 def linked_prints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
