@@ -2,8 +2,11 @@
 
 Five words in a row that an item shares with a document are a seed. Around its seeds a passage is cut
 out of the document and aligned with the item word by word (Smith-Waterman), so that changed, missing
-and added words lower the score instead of hiding the copy. Every shared seed counts, as an edit may
-have broken any of the others.
+and added words lower the score instead of hiding the copy.
+
+An edit may break any of an item's seeds, so rare seeds alone won't do. But a copy with one word in six
+changed still has a good number of them. So an item can do without nearly as many of its most frequent
+seeds, such as those of a question that hundreds of items begin with, and lose no such copy.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.stored import stored
 from strata.session import read_table
 
 SEED_WORDS = 5
+# A copy may have one word in so many changed.
+INTACT = 6
 # Share of an item's words that the alignment must find again.
 SIMILARITY = 0.8
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -30,7 +35,10 @@ FILTER_BITS = 24
 # Words whose hashes a task remembers.
 REMEMBERED = 200_000
 
-_WORD = re.compile(r"\w+")
+# Scripts without spaces between words, in which each character counts as a word: Thai to Myanmar, Khmer,
+# Japanese and Chinese.
+_ALONE = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(f"[^\\W{_ALONE}]+|[{_ALONE}]")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -47,11 +55,12 @@ class WordHashes(dict):
 
 
 def seeds_of(words: list[str], known: WordHashes) -> np.ndarray:
-    """A hash for each ``SEED_WORDS`` words in a row."""
+    """A hash for each ``SEED_WORDS`` words in a row; a shorter text has one for all its words."""
     each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    n = max(0, len(each) - SEED_WORDS + 1)
+    size = min(SEED_WORDS, len(each))
+    n = len(each) - size + 1 if size else 0
     total = np.zeros(n, np.uint64)
-    for i in range(SEED_WORDS):
+    for i in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + each[i:i + n]
     return (total ^ total >> np.uint64(31)).view(np.int64)
 
@@ -128,7 +137,7 @@ def _passages(rows: DataFrame, table: np.ndarray) -> DataFrame:
 
 
 def _item_words(items: DataFrame) -> DataFrame:
-    """``(item_id, item, seeds)``: the words of every item and its seeds in order; short ones have none."""
+    """``(item_id, item, seeds)``: the words of every item and its seeds in order."""
     def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
@@ -140,12 +149,28 @@ def _item_words(items: DataFrame) -> DataFrame:
                                    "item array<string>, seeds array<long>")
 
 
+def _telling(seeds: DataFrame, shared: DataFrame) -> DataFrame:
+    """``seeds (key, seed)`` without each item's most frequent ones, as many as any edited copy has left, less one.
+
+    With every ``INTACT``-th word changed, each stretch between two changes keeps a seed. What makes a
+    seed frequent is the number of pairs it gives: items that have it times passages that do.
+    """
+    passages = shared.groupBy("seed").agg(F.count(F.lit(1)).alias("passages"))
+    uses = (seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items")).join(passages, "seed", "left")
+            .select("seed", (F.col("items") * F.coalesce("passages", F.lit(0))).alias("pairs")))
+    of_item = Window.partitionBy("key")
+    spare = F.floor((F.count(F.lit(1)).over(of_item) - 1) / INTACT) - 1
+    return (seeds.join(uses, "seed").withColumn("spare", spare)
+            .withColumn("place", F.row_number().over(of_item.orderBy(F.desc("pairs"), "seed")))
+            .where("place > spare").select("key", "seed"))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, item_id, score, start, end)``: the best copy of an item in a document.
 
-    ``items`` has ``item_id`` and ``text``. ``start`` and ``end`` count the document's words. Items of
-    fewer than five words and null texts are never found. Rows that share an id are one document,
+    ``items`` has ``item_id`` and ``text``. ``start`` and ``end`` count the document's words. An item of
+    fewer than five words is found where it is all of a document; null texts are never found. Rows that share an id are one document,
     and so are rows without an id; items that share an id are found if any of their texts is.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -164,7 +189,8 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARI
                            F.explode("seeds").alias("seed"))
     # Equal passages are aligned once, however many documents hold them.
     texts = passages.groupBy(F.xxhash64("words").alias("passage")).agg(F.first("words").alias("found"))
-    pairs = (hits.select("passage", "seed").distinct().join(seeds.select("key", "seed").distinct(), "seed")
+    shared = hits.select("passage", "seed").distinct()
+    pairs = (shared.join(_telling(seeds.select("key", "seed").distinct(), shared), "seed")
              .select("passage", "key").distinct())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
