@@ -11,7 +11,7 @@ from strata.sources.keyed import read_keyed
 
 
 def words_of(text):
-    lines = text.removeprefix("﻿").replace("\r\n", "\n").split("\n")
+    lines = text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
     return [w for line in lines for w in line.split(" ") if w]
 
 
@@ -20,7 +20,7 @@ def corpus():
     rng = random.Random(8)
     texts = {f"a/{i}.txt": "".join(rng.choices(["the ", "a ", "cat ", "sat\n", "on", " ", "\r\n", "mat", "x\ty "], k=rng.randrange(60)))
              for i in range(60)}
-    return texts | {"b/empty.txt": "", "b/bom é+%41.txt": "﻿the cat\nsat", "b/aaa.txt": "a a a a", "b/𝄞.txt": "𝄞𝄞𝄞x\r\n日本語日本"}
+    return texts | {"b/empty.txt": "", "b/bom é+%41.txt": "\ufeffthe cat\nsat", "b/aaa.txt": "a a a a", "b/𝄞.txt": "𝄞𝄞𝄞x\r\n日本語日本"}
 
 
 def test_phrases_equal_a_plain_search(spark, tmp_path, corpus):
@@ -51,7 +51,7 @@ def test_pieces_equal_a_plain_search(spark, tmp_path, corpus):
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(text.encode())
     substring.build_run_index(spark, str(folder), index)
-    pieces = ["the cat", "a a", "a", "\r\n", "﻿the", "𝄞𝄞", "𝄞", "本語日", "sat\non", "%41", ".*", "t\nsat", "cat sat"]
+    pieces = ["the cat", "a a", "a", "\r\n", "\ufeffthe", "𝄞𝄞", "𝄞", "本語日", "sat\non", "%41", ".*", "t\nsat", "cat sat"]
     want = set()
     for (n, piece), (path, text) in itertools.product(enumerate(pieces), corpus.items()):
         places = [i + 1 for i in range(len(text)) if text.startswith(piece, i)]
