@@ -44,6 +44,9 @@ ROLES = {"assign": "key", "access": "login", "hex": "key", "login": "login", "ke
 # Parts belong together when at most this many characters lie between their starts.
 SCOPE = 300
 MASK = "[SECRET]"
+# Matches that are placed at a time, and characters that are masked at a time.
+GROUP = 256
+BLOCK = 4096
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -52,7 +55,7 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
     """Where ``pattern`` matches, as an array of (start, kind number, end) in characters.
 
     The texts between the matches and the matches themselves alternate, so adding up their lengths
-    gives every position.
+    gives every position. This is done for ``GROUP`` matches at a time, as each step copies the list it adds to.
     """
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
@@ -66,8 +69,17 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
         return F.struct(end.alias("at"), F.when(F.length(part) >= least, F.concat(seen["found"], found))
                         .otherwise(seen["found"]).alias("found"))
 
+    def join(seen: Column, part: Column) -> Column:
+        moved = F.transform(part["found"], lambda s: F.struct(
+            (s["start"] + seen["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + seen["at"]).alias("end")))
+        return F.struct((seen["at"] + part["at"]).alias("at"), F.concat(seen["found"], moved).alias("found"))
+
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("found"))
-    return F.aggregate(steps, nothing, step, lambda seen: seen["found"])
+    # The array of one makes the patterns run once, not once for each group.
+    groups = F.flatten(F.transform(F.array(steps), lambda every: F.transform(
+        F.sequence(F.lit(1), F.size(every), F.lit(GROUP)),
+        lambda first: F.aggregate(F.slice(every, first, GROUP), nothing, step))))
+    return F.aggregate(groups, nothing, join, lambda seen: seen["found"])
 
 
 def _linked(marked: DataFrame) -> DataFrame:
@@ -109,21 +121,35 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     return marked.join(_linked(marked), "row", "left").select("doc", "base", every.alias("spans"))
 
 
-def masked(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; spans that overlap give one mark."""
-    found = find_secrets(docs, text)
-    body = F.col("doc")[text]
-
+def _without(block: Column, first: Column, spans: Column) -> Column:
+    """A stretch of text from character ``first`` on, with a mark for each of ``spans`` that starts in it."""
     def step(seen: Column, s: Column) -> Column:
-        gap = F.substring(body, seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
+        gap = F.substring(block, seen["at"] - first + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
         mark = F.when(s["start"] >= seen["at"], MASK).otherwise("")
         return F.struct(F.greatest(seen["at"], s["end"]).alias("at"),
                         F.concat(seen["out"], gap, mark).alias("out"))
 
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                        lambda seen: F.concat(seen["out"], F.substr(body, seen["at"] + 1)))
+    return F.aggregate(spans, F.struct(first.alias("at"), F.lit("").alias("out")), step,
+                       lambda seen: F.concat(seen["out"], F.substr(block, seen["at"] - first + 1)))
+
+
+def masked(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; spans that overlap give one mark.
+
+    Texts are masked in blocks, as finding a place in a text takes time in proportion to its length.
+    """
+    found = find_secrets(docs, text)
+    body = F.col("doc")[text]
+    blocks = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def clean(block: Column, i: Column) -> Column:
+        first = i * BLOCK
+        inside = F.filter("spans", lambda s: (s["start"] < first + BLOCK) & (s["end"] > first))
+        return _without(block, first, inside)
+
     return found.select(*[
-        (F.when(F.size("spans") > 0, clean).otherwise(body) if c == text else F.col("doc")[c]).alias(c)
+        (F.when(F.size("spans") > 0, F.array_join(F.transform(blocks, clean), "")).otherwise(body)
+         if c == text else F.col("doc")[c]).alias(c)
         for c in docs.columns])
 
 
