@@ -3,8 +3,8 @@
 Hand-made labels are few, so most of the signal comes from voters: word lists and simple patterns that
 each fire on some toxic texts and stay silent otherwise, and one that fires where no list has a word.
 A generative model estimates, over all documents, how often each voter is right and which voters
-repeat each other, and gives every document a probability of being toxic. A linear classifier is trained on these probabilities, and it
-alone scores the documents.
+repeat each other, and gives every document a probability of being toxic. A linear classifier is trained
+on these probabilities, those of documents without a label included, and it alone scores the documents.
 
 The word lists are learned: words and word beginnings that occur in labelled toxic texts far more
 often than chance explains, so they follow the language of the corpus.
@@ -19,13 +19,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.stored import stored
 from strata.session import read_table
 
-# The lists and the classifier are learned from at most this many labelled documents.
+# The lists and the label model are learned from at most this many labelled documents.
 SAMPLE = 20_000
 # Words and word beginnings that the classifier knows, dealt to so many lists.
 MARKS, LISTS = 256, 12
@@ -173,21 +175,19 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def linear_weights(marks: pd.Series, target: np.ndarray, n_marks: int, penalty: float = 0.05) -> np.ndarray:
-    """Logistic regression on the presence of marks; the last weight is the constant."""
-    x = np.zeros((len(marks), n_marks + 1))
-    x[:, -1] = 1
-    for row, has in enumerate(marks):
-        x[row, list(has)] = 1
-    weights = np.zeros(n_marks + 1)
-    ridge = np.full(n_marks + 1, penalty)
-    ridge[-1] = 1e-3
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (target - chance) - ridge * weights
-        curve = (x * (chance * (1 - chance))[:, None]).T @ x + np.diag(ridge)
-        weights += np.clip(np.linalg.solve(curve, slope), -4, 4)
-    return weights
+def linear_weights(cases: DataFrame, n_marks: int, penalty: float = 1e-5) -> np.ndarray:
+    """Logistic regression of ``chance`` on the presence of marks; the last weight is the constant.
+
+    ``cases`` has ``(marks, chance, times)``: which marks, how likely such a text is toxic, and how many
+    there are. Each counts as toxic to the extent of its chance, and as harmless for the rest.
+    """
+    # A place more than needed, as there may be no marks at all.
+    features = F.udf(lambda has: Vectors.sparse(n_marks + 1, has, [1.0] * len(has)), VectorUDT())
+    both = F.array(F.struct(F.lit(1.0).alias("label"), (F.col("times") * F.col("chance")).alias("weight")),
+                   F.struct(F.lit(0.0).alias("label"), (F.col("times") * (1 - F.col("chance"))).alias("weight")))
+    rows = cases.select(features("marks").alias("features"), F.inline(both))
+    fitted = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=100).fit(rows)
+    return np.append(fitted.coefficients.toArray()[:-1], fitted.intercept)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -210,14 +210,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     sample = stored(rows.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
     marks, _ = toxic_marks(sample)
     voted = stored(votes(rows, marks), "votes")
-    known = voted.join(F.broadcast(chosen), "doc_id").select("marks", "votes", "toxic").toPandas()
+    known = voted.join(F.broadcast(chosen), "doc_id").select("votes", "toxic").toPandas()
     # At most one row for each combination of voters.
     times = voted.groupBy("votes").count().toPandas()
     if not len(known):
         return voted.select("doc_id", F.lit(0.0).alias("score"))
     model = LabelModel(times["votes"].to_numpy(), times["count"].to_numpy(), known["votes"].to_numpy(),
                        known["toxic"].to_numpy())
-    weights = linear_weights(known["marks"], model.posterior(known["votes"].to_numpy()), len(marks))
+    chances = docs.sparkSession.createDataFrame(
+        times.assign(chance=model.posterior(times["votes"].to_numpy()))[["votes", "chance"]])
+    cases = voted.groupBy("marks", "votes").agg(F.count(F.lit(1)).alias("times")).join(F.broadcast(chances), "votes")
+    weights = linear_weights(stored(cases, "cases"), len(marks))
     each = F.array(*[F.lit(float(w)) for w in weights])
     odds = F.aggregate("marks", F.lit(float(weights[-1])), lambda total, m: total + F.element_at(each, m + 1))
     return voted.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
