@@ -160,10 +160,14 @@ def _written(spans: str) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _number(spans: str, kind: str) -> Column:
+    """How many of ``spans`` are of ``kind``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in all ``documents``: counts by kind, a digest of the plain ones, and every span."""
     found = find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, (kind, *_) in enumerate(SECRETS)]
+    counts = [_number("base", kind).alias(f"n_{kind}") for kind, *_ in SECRETS]
     return found.select("doc.doc_id", *counts, F.sha2(_written("base"), 256).alias("base_sha256"),
                         _written("spans").alias("spans"))
