@@ -13,29 +13,31 @@ from strata.session import read_table
 
 # Times that differ only in their last digits form a stretch: 100,000 seconds are about a day.
 STRETCH_DIGITS = 5
+# Ratings that a task puts in order, on average.
+TASK_ROWS = 250_000
 
 
-def _before(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """``(key, time, <name>_total, <name>_avg)``: ratings of ``key`` before each time it has one.
+def _with_earlier(rows: DataFrame, key: str, name: str, parts: int) -> DataFrame:
+    """``rows`` with ``<name>_total`` and ``<name>_avg``: the ratings of the same ``key`` before each one's time.
 
-    Ratings are summed per time first. Running sums then go in two steps, over the stretches of time
-    of a key and over the times within a stretch. So even a movie with a third of all ratings is never
-    put in order as a whole: a task gets at most one row for each second of a stretch.
+    Running sums go in two steps, over the stretches of time of a key and over the seconds within a stretch.
+    So even a movie with a third of all ratings is never put in order as a whole. ``parts`` tasks share each step.
     """
     stretch = [key, "length", "stretch"]
-    times = rows.groupBy(*stretch, "time").agg(F.count(F.lit(1)).alias("n"), F.sum("rate").alias("points"))
-    stretches = times.groupBy(*stretch).agg(F.sum("n").alias("n"), F.sum("points").alias("points"))
-
-    def earlier(window, *names):
-        rows_before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum(c).over(rows_before), F.lit(0)).alias(as_) for c, as_ in zip(("n", "points"), names)]
-
+    dealt = rows.repartition(parts, *stretch)
+    n, points = F.count(F.lit(1)), F.sum("rate")
+    # Ratings of the same second don't count for each other.
+    seconds = Window.partitionBy(*stretch).orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    within = dealt.withColumns({"n": n.over(seconds), "points": F.coalesce(points.over(seconds), F.lit(0))})
     # A longer number is a later time; of the same length the text decides.
-    whole = stretches.select(*stretch, *earlier(Window.partitionBy(key).orderBy("length", "stretch"), "n0", "points0"))
-    within = times.select(*stretch, "time", *earlier(Window.partitionBy(*stretch).orderBy("time"), "n1", "points1"))
-    n, points = F.col("n0") + F.col("n1"), F.col("points0") + F.col("points1")
-    return within.join(whole, stretch).select(
-        key, "time", n.alias(f"{name}_total"), F.try_divide(points.cast("double"), n).alias(f"{name}_avg"))
+    before = Window.partitionBy(key).orderBy("length", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    whole = (dealt.groupBy(*stretch).agg(n.alias("n0"), points.alias("points0")).repartition(parts, key)
+             .withColumns({c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n0", "points0")}))
+    total = F.col("n") + F.col("n0")
+    return (within.join(whole, stretch, "left")
+            .withColumns({f"{name}_total": total,
+                          f"{name}_avg": F.try_divide((F.col("points") + F.col("points0")).cast("double"), total)})
+            .drop("n", "points", "n0", "points0"))
 
 
 def rating_features(ratings: DataFrame) -> DataFrame:
@@ -43,14 +45,18 @@ def rating_features(ratings: DataFrame) -> DataFrame:
 
     Ratings without a rate, or with a time that is not a number of seconds, are left out. Repeated rows
     stay and count each; ratings of the same second don't count for each other. A mean of no ratings is null.
+    The ratings are counted first, so that the memory of a task does not grow with the table.
     """
+    parts = ratings.count() // TASK_ROWS + 1
     time = F.regexp_replace("times", "^0+(?=[0-9])", "")
-    used = (ratings.where(F.col("rate").isNotNull() & F.col("times").rlike("^[0-9]+\\z"))
-            .select("userid", "movieid", "rate", "times", time.alias("time")))
-    length = F.length("time")
-    timed = used.withColumns({"length": length, "stretch": F.left("time", F.greatest(length - STRETCH_DIGITS, F.lit(0)))})
-    return (used.join(_before(timed, "movieid", "movie"), ["movieid", "time"])
-            .join(_before(timed, "userid", "viewer"), ["userid", "time"])
+    length = F.length(time)
+    timed = (ratings.where(F.col("rate").isNotNull() & F.col("times").rlike("^[0-9]+\\z"))
+             .select("userid", "movieid", "rate", "times", length.alias("length"),
+                     F.left(time, F.greatest(length - STRETCH_DIGITS, F.lit(0))).alias("stretch"),
+                     F.right(time, F.lit(STRETCH_DIGITS)).cast("int").alias("second")))
+    of_movies = _with_earlier(timed, "movieid", "movie", parts)
+    # Ratings without a movie or a viewer count for the other one, but get no features.
+    return (_with_earlier(of_movies, "userid", "viewer", parts).where("userid IS NOT NULL AND movieid IS NOT NULL")
             .select("userid", "movieid", "rate", "times", "movie_total", "movie_avg", "viewer_total", "viewer_avg"))
 
 

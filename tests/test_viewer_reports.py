@@ -35,6 +35,15 @@ def test_times_of_any_length_are_put_in_order(spark):
         assert r.movie_avg == r.viewer_avg == (sum(before) / len(before) if before else None)
 
 
+def test_more_ratings_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(rating_history, "TASK_ROWS", 100, raising=False)
+    table = spark.range(5000).selectExpr("cast(id % 500 AS string) userid", "cast(id % 70 AS string) movieid",
+                                         "cast(id % 5 AS tinyint) rate", "cast(1600000000 + id * 7919 AS string) times")
+    tasks = rating_history.rating_features(table).withColumn("task", F.spark_partition_id())
+    sizes = [r.n for r in tasks.groupBy("task").agg(F.count("viewer_total").alias("n"), F.max("movie_avg")).collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 250
+
+
 def active_exactly(records, spans):
     days = {}
     for r in records:
