substring_search_job: write lookup tables without working out their rows twice

Symptom: Building the index of character runs took almost all CPU of a search job, and every file was read and cut into runs twice.
Evidence: Two stages of 1,483 tasks each did the same work, 28 CPU seconds each; the first only sampled the rows to find ranges for the sort.
Fix: Rows are dealt out by the folder they go to, and adaptive execution splits the large folders and joins the small ones, so no sample is needed. This serves the word index too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1579 -> 848 s, shuffle 0.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.41 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 7595 -> 3762 s, shuffle 5.73 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.63 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 1577 -> 910 s, shuffle 0.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.41 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -2,7 +2,7 @@
 
 Rows are dealt to folders by a hash of their key and sorted by key within, so a lookup reads only the
 folders of the keys it wants, and of their files only the stretches whose range of keys fits. A key
-with very many rows is spread over several files.
+with very many rows is spread over several files; adaptive execution sees to that by the measured sizes.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ def _bucket(key: str) -> Column:
 
 
 def write_keyed(rows: DataFrame, path: str, key: str, *then: str) -> None:
-    """Write ``rows`` into the new folder ``path``, ordered by ``key`` and the columns after it."""
+    """Write ``rows`` into the new folder ``path``, each file ordered by ``key`` and the columns after it.
+
+    The rows are worked out once: no sample of them is needed to deal them out evenly.
+    """
     order = ["bucket", key, *then]
-    (rows.withColumn("bucket", _bucket(key)).repartitionByRange(*order).sortWithinPartitions(*order)
+    (rows.withColumn("bucket", _bucket(key)).hint("rebalance", BUCKETS, "bucket").sortWithinPartitions(*order)
      .write.partitionBy("bucket").parquet(path))
 
 

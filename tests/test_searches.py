@@ -7,7 +7,7 @@ import re
 import pytest
 
 from strata.plans import search, substring
-from strata.sources.keyed import read_keyed
+from strata.sources.keyed import read_keyed, write_keyed
 
 
 def words_of(text):
@@ -45,6 +45,32 @@ def test_a_search_reads_only_the_folders_of_its_words(spark, tmp_path, capsys):
     assert len(list((tmp_path / "index" / "words").glob("bucket=*"))) > 50
 
 
+def test_rows_of_a_keyed_table_are_worked_out_once(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def task(batches):
+        for batch in batches:
+            worked_out.add(batch.num_rows)
+            yield batch
+
+    # One key has most of the rows; null and empty keys are keys too, and a row may come twice.
+    key = "CASE WHEN id % 10 > 0 THEN 'hot' WHEN id % 100 = 0 THEN NULL WHEN id % 100 = 10 THEN '' ELSE 'k' || id % 70 END AS key"
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(key, "sha(string(id div 2)) AS doc").mapInArrow(task, "key string, doc string")
+    table = str(tmp_path / "table")
+    try:
+        spark.conf.set(setting, "200k")
+        write_keyed(rows, table, "key", "doc")
+    finally:
+        spark.conf.set(setting, before)
+    assert worked_out.value == 40_000
+    assert sorted(map(repr, spark.read.parquet(table).select("key", "doc").collect())) == sorted(map(repr, rows.collect()))
+    assert read_keyed(spark, table, spark.createDataFrame([("hot",)], "key string")).count() == 36_000
+    # The frequent key is not left to a single task.
+    assert spark.read.parquet(table).where("key = 'hot'").select("_metadata.file_path").distinct().count() > 3
+
+
 def test_pieces_equal_a_plain_search(spark, tmp_path, corpus):
     folder, index = tmp_path / "files", str(tmp_path / "index")
     for path, text in corpus.items():
