substring_search_job: work out a file's path once, not for each of its runs

Symptom: Cutting files into runs of characters was still the costliest stage of the index.
Evidence: In the plan the file's path was decoded and checked after the runs were spread over rows: 6.5 million times for 5,932 files.
Fix: The path is worked out first and then repeated beside each run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1579 -> 848 s, shuffle 0.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.41 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 7595 -> 3762 s, shuffle 5.73 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.63 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 1577 -> 910 s, shuffle 0.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.41 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -31,8 +31,9 @@ def build_run_index(spark: SparkSession, folder: str, index: str) -> None:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     text = F.col("content").cast("string")
     runs = F.concat(*[_runs(text, n) for n in range(1, RUN + 1)])
-    write_keyed(files.select(relative_file_path(folder).alias("doc_id"), F.explode(runs).alias("run")),
-                index, "run", "doc_id")
+    # The path is worked out before the runs are spread over rows, so once for a file and not for each run.
+    named = files.select(relative_file_path(folder).alias("doc_id"), "content")
+    write_keyed(named.select("doc_id", F.explode(runs).alias("run")), index, "run", "doc_id")
 
 
 def candidates(pieces: DataFrame, index: str) -> DataFrame:

@@ -71,6 +71,15 @@ def test_rows_of_a_keyed_table_are_worked_out_once(spark, tmp_path, monkeypatch)
     assert spark.read.parquet(table).where("key = 'hot'").select("_metadata.file_path").distinct().count() > 3
 
 
+def test_a_path_is_worked_out_once_for_each_file(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "a.txt").write_text("abcd")
+    monkeypatch.setattr(substring, "write_keyed", lambda rows, *_: rows.explain())
+    substring.build_run_index(spark, str(tmp_path), "")
+    plan = capsys.readouterr().out
+    # What stands further down in a plan happens first.
+    assert 0 < plan.index("Generate explode") < plan.index("UrlCodec")
+
+
 def test_pieces_equal_a_plain_search(spark, tmp_path, corpus):
     folder, index = tmp_path / "files", str(tmp_path / "index")
     for path, text in corpus.items():
