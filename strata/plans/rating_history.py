rating_features_job: shuffle each rating once per key, without a second table of days

Symptom: The job shuffled over 20 times the size of the ratings table it read.
Evidence: Every rating went through a shuffle four times: twice whole, twice more to sum each movie's and each viewer's days. As most days hold a single rating, those sums were almost as large as the ratings and were shuffled two times again and joined back.
Fix: Only movies and viewers with more than 20,000 ratings are still put in order day by day. All others are ordered in one go within their task. The list of frequent ones is broadcast and never longer than 100,000 rows. Tasks take 200,000 ratings in place of 250,000.
Effect: at 1 GB of input CPU 933 -> 817 s, shuffle 5.58 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.26 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 84 -> 109 MB; at 6 GB of input CPU 3910 -> 3512 s, shuffle 33.75 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 7.55 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 880 -> 747 s, shuffle 5.28 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 113 -> 109 MB.

@@ -6,38 +6,62 @@ and the mean of the earlier ratings of its movie and of its viewer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import read_table
 
-# Times that differ only in their last digits form a stretch: 100,000 seconds are about a day.
-STRETCH_DIGITS = 5
+# Times that differ only in their last digits count as one day: 100,000 seconds are about that.
+DAY_DIGITS = 5
 # Ratings that a task puts in order, on average.
-TASK_ROWS = 250_000
+TASK_ROWS = 200_000
+# Movies or viewers whose ratings may be put in order day by day.
+MOST_SPLIT = 100_000
 
 
-def _with_earlier(rows: DataFrame, key: str, name: str, parts: int) -> DataFrame:
-    """``rows`` with ``<name>_total`` and ``<name>_avg``: the ratings of the same ``key`` before each one's time.
+def _time() -> Column:
+    """The time without leading zeros: a longer one is later; of the same length the text decides."""
+    return F.ltrim("times", F.lit("0"))
 
-    Running sums go in two steps, over the stretches of time of a key and over the seconds within a stretch.
-    So even a movie with a third of all ratings is never put in order as a whole. ``parts`` tasks share each step.
+
+def _day() -> Column:
+    """The time with zeros for its last digits."""
+    length = F.length(_time())
+    return F.rpad(F.left(_time(), F.greatest(length - DAY_DIGITS, F.lit(0))), length, F.lit("0"))
+
+
+def _with_days(rows: DataFrame, ratings: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with ``<name>_day``: the day of the rating if the ``ratings`` of its ``key`` are many, else null."""
+    n = F.count(F.lit(1))
+    # At most MOST_SPLIT rows, at any number of ratings. Ties are ordered too, so the choice is always the same.
+    many = (ratings.groupBy(F.col(key).alias("many")).agg(n.alias("n")).where(F.col("n") > TASK_ROWS // 10)
+            .orderBy(F.desc("n"), "many").limit(MOST_SPLIT).select("many", F.lit(True).alias("split")))
+    return (rows.join(F.broadcast(many), F.col(key).eqNullSafe(F.col("many")), "left")
+            .withColumn(f"{name}_day", F.when(F.col("split"), _day())).drop("many", "split"))
+
+
+def _with_earlier(rows: DataFrame, ratings: DataFrame, key: str, name: str, parts: int) -> DataFrame:
+    """``rows`` with ``<name>_total`` and ``<name>_avg``: the ``ratings`` of the same ``key`` before each one's time.
+
+    ``rows`` are the ``ratings``, maybe with more columns; ``parts`` tasks share them. A key's ratings are put in
+    order together, unless they are many: then each day's are, and the sums of the days before are added. So
+    even a movie with a third of all ratings is never put in order as a whole.
     """
-    stretch = [key, "length", "stretch"]
-    dealt = rows.repartition(parts, *stretch)
-    n, points = F.count(F.lit(1)), F.sum("rate")
-    # Ratings of the same second don't count for each other.
-    seconds = Window.partitionBy(*stretch).orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
-    within = dealt.withColumns({"n": n.over(seconds), "points": F.coalesce(points.over(seconds), F.lit(0))})
-    # A longer number is a later time; of the same length the text decides.
-    before = Window.partitionBy(key).orderBy("length", "stretch").rowsBetween(Window.unboundedPreceding, -1)
-    whole = (dealt.groupBy(*stretch).agg(n.alias("n0"), points.alias("points0")).repartition(parts, key)
-             .withColumns({c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n0", "points0")}))
-    total = F.col("n") + F.col("n0")
-    return (within.join(whole, stretch, "left")
+    day, n, points = f"{name}_day", F.count(F.lit(1)), F.sum("rate")
+    dealt = rows.repartition(parts, key, day).withColumns({"length": F.length(_time()), "time": _time()})
+    # Ratings of the same time don't count for each other.
+    until = Window.partitionBy(key, day).orderBy("length", "time")
+    same = Window.partitionBy(key, day, "length", "time")
+    within = dealt.withColumns({"n": n.over(until) - n.over(same), "points": points.over(until) - points.over(same)})
+    before = Window.partitionBy(key).orderBy(F.length(day), day).rowsBetween(Window.unboundedPreceding, -1)
+    days = (ratings.where(F.col(day).isNotNull()).groupBy(key, day).agg(n.alias("n0"), points.alias("points0"))
+            .withColumns({c: F.sum(c).over(before) for c in ("n0", "points0")}))
+    total = F.col("n") + F.coalesce("n0", F.lit(0))
+    # The ratings lie in the order of a merge already, and the days may be too many to broadcast.
+    return (within.join(days.hint("merge"), [key, day], "left")
             .withColumns({f"{name}_total": total,
-                          f"{name}_avg": F.try_divide((F.col("points") + F.col("points0")).cast("double"), total)})
-            .drop("n", "points", "n0", "points0"))
+                          f"{name}_avg": F.try_divide((F.col("points") + F.coalesce("points0", F.lit(0))).cast("double"), total)})
+            .drop(day, "length", "time", "n", "points", "n0", "points0"))
 
 
 def rating_features(ratings: DataFrame) -> DataFrame:
@@ -48,15 +72,12 @@ def rating_features(ratings: DataFrame) -> DataFrame:
     The ratings are counted first, so that the memory of a task does not grow with the table.
     """
     parts = ratings.count() // TASK_ROWS + 1
-    time = F.regexp_replace("times", "^0+(?=[0-9])", "")
-    length = F.length(time)
     timed = (ratings.where(F.col("rate").isNotNull() & F.col("times").rlike("^[0-9]+\\z"))
-             .select("userid", "movieid", "rate", "times", length.alias("length"),
-                     F.left(time, F.greatest(length - STRETCH_DIGITS, F.lit(0))).alias("stretch"),
-                     F.right(time, F.lit(STRETCH_DIGITS)).cast("int").alias("second")))
-    of_movies = _with_earlier(timed, "movieid", "movie", parts)
+             .select("userid", "movieid", "rate", "times"))
+    dated = _with_days(_with_days(timed, timed, "movieid", "movie"), timed, "userid", "viewer")
+    of_movies = _with_earlier(dated, dated, "movieid", "movie", parts)
     # Ratings without a movie or a viewer count for the other one, but get no features.
-    return (_with_earlier(of_movies, "userid", "viewer", parts).where("userid IS NOT NULL AND movieid IS NOT NULL")
+    return (_with_earlier(of_movies, dated, "userid", "viewer", parts).where("userid IS NOT NULL AND movieid IS NOT NULL")
             .select("userid", "movieid", "rate", "times", "movie_total", "movie_avg", "viewer_total", "viewer_avg"))
 
 

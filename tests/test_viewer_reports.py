@@ -44,6 +44,27 @@ def test_more_ratings_take_more_tasks_not_larger_ones(spark, monkeypatch):
     assert sum(sizes) == 5000 and max(sizes) < 250
 
 
+def test_frequent_movies_and_viewers_get_the_same_features(spark, monkeypatch):
+    """The rows are made up: a movie and a viewer with many ratings, some without either, and each row twice."""
+    monkeypatch.setattr(rating_history, "TASK_ROWS", 400)
+    rows = [(None if i % 11 == 0 else "u" if i % 3 else f"u{i % 50}", None if i % 7 == 0 else "m" if i % 2 else f"m{i % 40}",
+             1 + i % 5, ("0" if i % 4 else "") + str(i * i % 97 * 31_000)) for i in range(600)] * 2
+    table = spark.createDataFrame(rows, "userid string, movieid string, rate tinyint, times string")
+    want = []
+    for u, m, rate, times in rows:
+        earlier = [r for r in rows if int(r[3]) < int(times)]
+        of_movie, of_viewer = [r[2] for r in earlier if r[1] == m], [r[2] for r in earlier if r[0] == u]
+        if u and m:
+            want.append((u, m, rate, times, *(x for s in (of_movie, of_viewer) for x in (len(s), sum(s) / len(s) if s else None))))
+    assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in rating_history.rating_features(table).collect())
+
+
+def test_ratings_are_dealt_out_once_for_movies_and_once_for_viewers(spark, capsys):
+    table = spark.createDataFrame([("u", "m", 3, "5")], "userid string, movieid string, rate tinyint, times string")
+    rating_history.rating_features(table).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
+
+
 def active_exactly(records, spans):
     days = {}
     for r in records:
