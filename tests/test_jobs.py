@@ -68,6 +68,21 @@ def test_merge_leaves_stored_files_alone(spark, tmp_path):
     assert sorted(feed.latest_ratings(spark, str(tmp_path / "compact")).collect()) == sorted(merged)
 
 
+def test_stored_ratings_are_sorted_only_after_they_are_dealt_out(spark, tmp_path, capsys):
+    rows = [("1", "1", 3, "7"), ("1", "1", 5, "07"), ("1", "1", 4, "x"), (None, "1", 2, "5"), (None, "1", 1, "6"), ("", "", 1, "1")]
+    table = str(tmp_path / "latest")
+    for load in (rows[:1] + rows[3:4], rows[1:2] + rows[4:], rows[2:3] * 2):
+        spark.createDataFrame(load, "userid string, movieid string, rate tinyint, times string").write.mode("append").parquet(table)
+    latest = feed.latest_ratings(spark, table)
+    assert {tuple(r) for r in latest.collect()} == {("1", "1", 5, "07"), (None, "1", 1, "6"), ("", "", 1, "1")}
+    assert latest.count() == 3
+    capsys.readouterr()
+    feed.latest_ratings(spark, table).explain()
+    plan = capsys.readouterr().out
+    # What stands further down in a plan happens first.
+    assert plan.count(" Sort [") == plan.count("Exchange ") == 1 and plan.index(" Sort [") < plan.index("Exchange ")
+
+
 def test_key_value_sink_sorts_and_refuses_existing_folder(spark, tmp_path):
     rows = [("8123", 1), ("13800000000", 2), ("1", 3), ("a", None)]
     df = spark.createDataFrame(rows, "k string, v long").repartition(3)
